@@ -48,11 +48,27 @@ def sql_rows(root: str, sql: str, columns) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else
+                 (1, round(v, 3)) if isinstance(v, float) else (2, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    return a == b
+
+
 def assert_same(df, root: str, sql: str) -> None:
     got = rows_of(df)
     want = sql_rows(root, sql, df.columns)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
+    if got == want:
+        return
+    # Float sums may differ in the last digits: pair rows in order and compare with tolerance.
+    g = sorted(got.elements(), key=_sort_key)
+    w = sorted(want.elements(), key=_sort_key)
+    bad = [(a, b) for a, b in zip(g, w) if len(a) != len(b) or not all(map(_close, a, b))]
+    missing, extra = want - got, got - want
+    assert len(g) == len(w) and not bad, (
+        f"{len(g)} vs {len(w)} rows; {sum(missing.values())} missing e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra e.g. {list(extra)[:3]}")
