@@ -145,3 +145,39 @@ def feed_json_records(spark: SparkSession, root: str) -> DataFrame:
     numbered = _numbered(spark, root)
     columns = [c for c in numbered.columns if c != "seq"]
     return json_records(numbered, columns).select("seq", "record")
+
+
+FEED_ORDER_LINES_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price,
+       i.freight_value, o.customer_id, o.order_status,
+       strptime(o.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS order_purchase_timestamp,
+       o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date,
+       o.order_estimated_delivery_date
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+"""
+
+_FEED_ORDER_SQL = ", ".join(f"{c} NULLS LAST" for c in FEED_ORDER)
+
+FEED_NUMBERED_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY {_FEED_ORDER_SQL}) - 1 AS seq FROM ({FEED_ORDER_LINES_SQL})
+"""
+
+FEED_SEQUENCE_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id, price, order_purchase_timestamp, seq
+FROM ({FEED_NUMBERED_SQL})
+"""
+
+FEED_FIRST_ROWS_SQL = f"""
+SELECT order_id, order_item_id, product_id, price, order_purchase_timestamp, seq AS rank
+FROM ({FEED_NUMBERED_SQL}) WHERE seq < 1000
+"""
+
+FEED_PAGE_SQL = f"SELECT * FROM ({FEED_SEQUENCE_SQL}) WHERE seq >= 0 AND seq < 100"
+
+FEED_BATCHES_SQL = f"SELECT *, seq // 100 AS batch_id FROM ({FEED_SEQUENCE_SQL})"
+
+FEED_MANIFEST_SQL = f"""
+SELECT seq // 100 AS batch_id, count(*) AS n_rows, (seq // 100 + 1) * 100 AS next_offset,
+       (SELECT count(*) FROM ({FEED_ORDER_LINES_SQL})) AS total_rows
+FROM ({FEED_SEQUENCE_SQL}) GROUP BY 1
+"""
