@@ -181,3 +181,35 @@ SELECT seq // 100 AS batch_id, count(*) AS n_rows, (seq // 100 + 1) * 100 AS nex
        (SELECT count(*) FROM ({FEED_ORDER_LINES_SQL})) AS total_rows
 FROM ({FEED_SEQUENCE_SQL}) GROUP BY 1
 """
+
+
+def order_feed_build(spark: SparkSession, root: str, out: str | None = None,
+                     size: int = DEFAULT_BATCH) -> DataFrame:
+    """Build the chronological feed with ``seq`` and ``batch_id`` and write it as a table.
+
+    ``out`` defaults to a new folder below the shared checkpoint folder.
+    Returns the written table read back.
+    """
+    from orderlake.session import scratch_path
+
+    t = RawTables(spark, root)
+    path = out or scratch_path(spark, "feed")
+    write_feed(build_feed(t.orders, t.items, size), path)
+    return spark.read.parquet(path)
+
+
+def order_feed_export(spark: SparkSession, root: str, out: str | None = None,
+                      size: int = DEFAULT_BATCH) -> DataFrame:
+    """Export the feed as JSON Lines, one line per batch; return per-batch counts read back."""
+    from orderlake.session import scratch_path
+    from orderlake.sources.json_lines import export_batches
+
+    t = RawTables(spark, root)
+    path = out or scratch_path(spark, "feed-json")
+    export_batches(build_feed(t.orders, t.items, size), path)
+    lines = spark.read.json(path)
+    n = F.size("orders").cast(T.LongType())
+    first = (F.col("batch_id") * F.lit(size)).cast(T.LongType())
+    return lines.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"),
+                        n.alias("n_records"), first.alias("first_seq"),
+                        (first + n - 1).alias("last_seq"))
