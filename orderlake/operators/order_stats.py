@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _positions(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def _positions(df: DataFrame, groups: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
+              .groupBy(*groups, value).agg(count.alias("_c")))
     running = Window.partitionBy(*groups).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
@@ -28,20 +29,17 @@ def _positions(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     })
 
 
-def _value_at(position) -> F.Column:
-    """Smallest value whose running count passes the 0-based ``position``."""
-    return F.min(F.when(F.col("_cum") > position, F.col("_v")))
-
-
 def medians(df: DataFrame, groups: Sequence[str], value: str, alias: str,
-            how: str = "mean") -> DataFrame:
+            how: str = "mean", weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group, nulls ignored.
 
     ``how="mean"`` averages the two middle values of an even count;
-    ``how="lower"`` takes the lower middle value.  Returns
-    ``groups + [alias, <alias>_n]``.
+    ``how="lower"`` takes the lower middle value.  ``weight`` names a
+    column of row multiplicities when the input is already counted.
+    Returns ``groups + [alias, <alias>_n]``; the smallest value whose
+    running count passes a 0-based position is the value at it.
     """
-    pos = _positions(df, groups, value).withColumnRenamed(value, "_v")
+    pos = _positions(df, groups, value, weight).withColumnRenamed(value, "_v")
     low_at = F.floor((F.col("_n") - 1) / 2)
     high_at = F.floor(F.col("_n") / 2)
     agg = pos.groupBy(*groups).agg(

@@ -43,10 +43,14 @@ def order_value_quantiles_approx(spark: SparkSession, root: str, rank_error: flo
 def distinct_buyers_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per purchase month: exact distinct orders and estimated distinct persons (HLL++)."""
     t = RawTables(spark, root)
-    orders = orders_with_person(t.orders, t.customers)
-    return orders.groupBy(month_start("purchase_ts").alias("month")).agg(
-        F.count_distinct("order_id").alias("n_orders"),
+    orders = orders_with_person(t.orders, t.customers).select(
+        month_start("purchase_ts").alias("month"), "order_id", "customer_unique_id")
+    # Two separate aggregates: combined with an exact distinct count, the
+    # sketch would be kept once per (month, order) instead of once per month.
+    n_orders = orders.groupBy("month").agg(F.count_distinct("order_id").alias("n_orders"))
+    buyers = orders.groupBy("month").agg(
         F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"))
+    return n_orders.join(buyers, "month").select("month", "n_orders", "approx_buyers")
 
 
 def top_products_approx(spark: SparkSession, root: str, share: float = 0.01,

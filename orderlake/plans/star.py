@@ -136,3 +136,18 @@ SELECT f.*, c.customer_unique_id, c.state, p.category,
 FROM f LEFT JOIN c USING (customer_id) LEFT JOIN p USING (product_id)
 LEFT JOIN category_names n ON n.product_category_name = p.category
 """
+
+
+def purchase_time_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's purchase time read zone-free, with year, month and day of month."""
+    orders = RawTables(spark, root).orders.select("order_id", F.col(PURCHASE_TS).alias("purchase_ts"))
+    return date_parts(normalize_timestamp(orders, "purchase_ts"), "purchase_ts", "purchase")
+
+
+PURCHASE_TIME_PARTS_SQL = """
+SELECT order_id, strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS purchase_ts,
+       CAST(year(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS purchase_year,
+       CAST(month(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS purchase_month,
+       CAST(day(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS purchase_day
+FROM shop_orders
+"""
