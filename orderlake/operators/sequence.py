@@ -23,8 +23,8 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def sort_key(columns: Sequence[str | Column]) -> list[Column]:
-    """Ascending, nulls last on every part."""
-    return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in columns]
+    """Column names sort ascending with nulls last; given sort orders are kept."""
+    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in columns]
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str | Column], seq_col: str = "seq") -> DataFrame:
