@@ -43,7 +43,12 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per (table, column): rows, nulls, distinct values, blank-padded texts, text lengths."""
+    """Per (table, column): rows, nulls, distinct values, blank-padded texts, text lengths.
+
+    One aggregate per table.  Its several distinct counts are planned as an
+    expand followed by a partial aggregate before the shuffle, so only
+    distinct (column, value) pairs of each partition are exchanged.
+    """
     t = RawTables(spark, root)
     frames = []
     for name in RAW_TABLES:
