@@ -42,11 +42,12 @@ def test_rank_in_group_matches_sql_rank(spark, rows, parts):
 @given(values=st.lists(small_ints, min_size=1, max_size=40))
 def test_count_worse(spark, values):
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, i int")
-    lo = {r["i"]: r["w"] for r in count_worse(df, "v", "w", "smaller").collect()}
-    hi = {r["i"]: r["w"] for r in count_worse(df, "v", "w", "larger").collect()}
-    for i, v in enumerate(values):
-        assert lo[i] == sum(1 for x in values if x < v)
-        assert hi[i] == sum(1 for x in values if x > v)
+    for small in (False, True):
+        lo = {r["i"]: r["w"] for r in count_worse(df, "v", "w", "smaller", small).collect()}
+        hi = {r["i"]: r["w"] for r in count_worse(df, "v", "w", "larger", small).collect()}
+        for i, v in enumerate(values):
+            assert lo[i] == sum(1 for x in values if x < v)
+            assert hi[i] == sum(1 for x in values if x > v)
 
 
 @settings(max_examples=12, deadline=None)
