@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from orderlake.functions.timestamps import month_start
 from orderlake.operators.sketches import frequent_items
 from orderlake.plans.common import distinct_lines, distinct_orders, orders_with_person, with_purchase_ts
-from orderlake.tables import RawTables
+from orderlake.tables import PURCHASE_TS, RawTables
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -29,7 +29,7 @@ def order_value_quantiles_approx(spark: SparkSession, root: str, rank_error: flo
     t = RawTables(spark, root)
     values = distinct_lines(t.items).groupBy("order_id").agg(
         F.coalesce(F.sum("price"), F.lit(0.0)).alias("value"))
-    orders = with_purchase_ts(distinct_orders(t.orders)).where(F.col("purchase_ts").isNotNull()) \
+    orders = with_purchase_ts(distinct_orders(t.orders, [PURCHASE_TS])).where(F.col("purchase_ts").isNotNull()) \
         .select("order_id", month_start("purchase_ts").alias("month")).distinct()
     accuracy = int(10 / rank_error)
     per_month = orders.join(values, "order_id", "inner").groupBy("month").agg(

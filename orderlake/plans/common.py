@@ -15,8 +15,17 @@ from orderlake.functions.timestamps import parse_ntz
 from orderlake.tables import PURCHASE_TS
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    return orders.distinct()
+def distinct_orders(orders: DataFrame, columns=None) -> DataFrame:
+    """Distinct orders, projected to ``order_id`` plus ``columns`` first.
+
+    Rows equal in ``order_id`` are copies of one order, so projecting before
+    the distinct keeps one row per order while the scan reads, and the
+    shuffle moves, only the columns a report needs.  Without ``columns``
+    every column is kept.
+    """
+    if columns is None:
+        return orders.distinct()
+    return orders.select("order_id", *[c for c in columns if c != "order_id"]).distinct()
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
@@ -59,5 +68,6 @@ def orders_with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders whose customer_id has no customers row are left out.
     """
     attrs = customer_attributes(customers).select("customer_id", "customer_unique_id")
-    base = with_purchase_ts(distinct_orders(orders)).where(F.col("purchase_ts").isNotNull())
+    base = with_purchase_ts(distinct_orders(orders, ["customer_id", PURCHASE_TS])) \
+        .where(F.col("purchase_ts").isNotNull())
     return base.join(attrs, "customer_id", "inner")

@@ -18,7 +18,8 @@ from orderlake.tables import PURCHASE_TS, RawTables
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
     """Distinct delivered orders with purchase, delivery and estimated times."""
-    d = distinct_orders(orders).where(F.col("order_status") == "delivered").select(
+    d = distinct_orders(orders, ["customer_id", "order_status", PURCHASE_TS,
+                                 "order_delivered_customer_date", "order_estimated_delivery_date"]).where(F.col("order_status") == "delivered").select(
         "order_id", "customer_id",
         parse_ntz(PURCHASE_TS).alias("purchase_ts"),
         parse_ntz("order_delivered_customer_date").alias("delivered_ts"),
@@ -100,7 +101,7 @@ FROM x GROUP BY month
 def seller_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: lines handed to the carrier after the shipping limit, and mean delay."""
     t = RawTables(spark, root)
-    carrier = (distinct_orders(t.orders)
+    carrier = (distinct_orders(t.orders, ["order_delivered_carrier_date"])
                .select("order_id", parse_ntz("order_delivered_carrier_date").alias("carrier_ts"))
                .where(F.col("carrier_ts").isNotNull()))
     lines = (distinct_lines(t.items).where(F.col("shipping_limit_date").isNotNull())

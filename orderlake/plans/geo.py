@@ -92,7 +92,7 @@ def order_geo_grid(spark: SparkSession, root: str) -> DataFrame:
     zips = customer_attributes(t.customers).select("customer_id", "zip_code_prefix")
     points = build_zip_centroids(t.geolocation).select("zip_code_prefix", "lat", "lng")
     revenue = distinct_lines(t.items).groupBy("order_id").agg(F.sum("price").alias("_rev"))
-    orders = (distinct_orders(t.orders).select("order_id", "customer_id")
+    orders = (distinct_orders(t.orders, ["customer_id"])
               .join(zips, "customer_id", "inner")
               .join(points, "zip_code_prefix", "inner")
               .join(revenue, "order_id", "left"))
