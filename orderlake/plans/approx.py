@@ -47,7 +47,7 @@ def distinct_buyers_approx(spark: SparkSession, root: str, rsd: float = 0.01) ->
         month_start("purchase_ts").alias("month"), "order_id", "customer_unique_id")
     # Two separate aggregates: combined with an exact distinct count, the
     # sketch would be kept once per (month, order) instead of once per month.
-    n_orders = orders.groupBy("month").agg(F.count_distinct("order_id").alias("n_orders"))
+    n_orders = orders.groupBy("month").agg(F.count(F.lit(1)).alias("n_orders"))
     buyers = orders.groupBy("month").agg(
         F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"))
     return n_orders.join(buyers, "month").select("month", "n_orders", "approx_buyers")

@@ -18,10 +18,11 @@ from orderlake.tables import PURCHASE_TS
 def distinct_orders(orders: DataFrame, columns=None) -> DataFrame:
     """Distinct orders, projected to ``order_id`` plus ``columns`` first.
 
-    Rows equal in ``order_id`` are copies of one order, so projecting before
-    the distinct keeps one row per order while the scan reads, and the
-    shuffle moves, only the columns a report needs.  Without ``columns``
-    every column is kept.
+    Rows equal in ``order_id`` are copies of one order (a promise of the
+    export), so the result has one row per order: reports count its rows
+    as orders.  Projecting before the distinct means the scan reads, and
+    the shuffle moves, only the columns a report needs.  Without
+    ``columns`` every column is kept.
     """
     if columns is None:
         return orders.distinct()
