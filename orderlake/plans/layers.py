@@ -14,7 +14,9 @@ only from the one before, so recovery from a failed run is a rerun.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,27 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 GOLD_TABLES = ("dm_customers", "dm_products", "dm_geolocation", "ft_orders")
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]]) -> None:
+    """Run independent Spark actions from a thread pool.
+
+    Small tables leave most of a cluster idle when written one after
+    another; submitting them together lets the scheduler run the jobs side
+    by side.  The first failure is raised once all tasks have ended.
+    """
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks.values()]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
+def write_tables(plans: Mapping[str, DataFrame], root: str, layer: str) -> None:
+    """Write independent tables of one layer as concurrent Spark jobs."""
+    run_concurrently({name: partial(write_table, df, root, layer, name) for name, df in plans.items()})
+
+
 def stamp(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Append ``Ingestion_timestamp``: ``at`` if given, else the query's start time."""
     value = F.current_timestamp() if at is None else F.lit(at).cast(T.TimestampType())
@@ -45,13 +68,14 @@ def run_bronze(spark: SparkSession, sources: Mapping[str, str], root: str,
     landed table read back: table_name, n_rows, n_columns, stamp.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    frames = {}
-    for name in LAKE_TABLES:
-        if name not in sources:
-            raise ValueError(f"no source for {name}")
-        frames[name] = stamp(read_csv(spark, sources[name]), at)
-    for name, df in frames.items():
-        write_table(df, root, BRONZE, name)
+    missing = [name for name in LAKE_TABLES if name not in sources]
+    if missing:
+        raise ValueError(f"no source for {', '.join(missing)}")
+
+    def land(name: str) -> None:
+        write_table(stamp(read_csv(spark, sources[name]), at), root, BRONZE, name)
+
+    run_concurrently({name: partial(land, name) for name in LAKE_TABLES})
     return layer_summary(spark, root, BRONZE, LAKE_TABLES, with_stamp=True)
 
 
@@ -75,17 +99,12 @@ def run_silver(spark: SparkSession, root: str) -> DataFrame:
     """Copy bronze to silver, parsing the orders' purchase time zone-free.
 
     Orders are written first, so a malformed time stops the run before any
-    other table is replaced.  Returns the silver orders read back.
+    other table is replaced; the other four are then written concurrently.
+    Returns the silver orders read back.
     """
-    ordered = (ORDERS,) + tuple(n for n in LAKE_TABLES if n != ORDERS)
-    plans = {}
-    for name in ordered:
-        df = read_table(spark, root, BRONZE, name)
-        if name == ORDERS:
-            df = normalize_timestamp(df, PURCHASE_TS)
-        plans[name] = df
-    for name in ordered:
-        write_table(plans[name], root, SILVER, name)
+    plans = {name: read_table(spark, root, BRONZE, name) for name in LAKE_TABLES}
+    write_table(normalize_timestamp(plans.pop(ORDERS), PURCHASE_TS), root, SILVER, ORDERS)
+    write_tables(plans, root, SILVER)
     return read_table(spark, root, SILVER, ORDERS).select(
         "order_id", "customer_id", "order_status", PURCHASE_TS)
 
@@ -104,8 +123,7 @@ def gold_plans(spark: SparkSession, root: str, source_layer: str = SILVER) -> di
 def run_gold(spark: SparkSession, root: str, source_layer: str = SILVER) -> DataFrame:
     """Build and write the star schema.  Returns table_name and n_rows read back."""
     plans = gold_plans(spark, root, source_layer)
-    for name in GOLD_TABLES:
-        write_table(plans[name], root, GOLD, name)
+    write_tables(plans, root, GOLD)
     return layer_summary(spark, root, GOLD, GOLD_TABLES).select("table_name", "n_rows")
 
 
