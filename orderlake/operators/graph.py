@@ -4,8 +4,11 @@ Two products are linked when one order holds both.  Rather than emit the
 product pairs of every order, labels travel over the (order, product)
 edges: an order takes the smallest label of its products, a product the
 smallest label of its orders.  Both steps are min-aggregates, so a hot
-product or a huge order collapses on the map side.  Each round is
-checkpointed to keep the lineage short; the loop ends when no label moves.
+product or a huge order collapses on the map side.  Each round then jumps
+every label to its label's label (pointer jumping), which shortens long
+chains in a logarithmic number of rounds; that join runs over the label
+table, one row per vertex.  Each round is checkpointed to keep the lineage
+short; the loop ends when no label moves.
 """
 
 from __future__ import annotations
@@ -28,9 +31,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     for _ in range(max_rounds):
         side = edges.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
         pulled = edges.join(side, left).groupBy(right).agg(F.min("label").alias("new"))
-        nxt = labels.join(pulled, right, "left").select(
-            right, F.least("label", F.coalesce("new", "label")).alias("label"),
-            (F.col("new") < F.col("label")).alias("_moved")).checkpoint(eager=True)
+        hooked = labels.join(pulled, right, "left").select(
+            right, "label", F.least("label", F.coalesce("new", "label")).alias("_hook"))
+        parents = hooked.select(F.col(right).alias("_parent"), F.col("_hook").alias("_grand"))
+        jumped = hooked.join(parents, hooked["_hook"] == parents["_parent"], "left").select(
+            right, "label", F.least("_hook", F.coalesce("_grand", "_hook")).alias("_new"))
+        nxt = jumped.select(right, F.col("_new").alias("label"),
+                            (F.col("_new") < F.col("label")).alias("_moved")).checkpoint(eager=True)
         moved = nxt.where(F.col("_moved")).limit(1).count()
         labels = nxt.drop("_moved")
         if moved == 0:

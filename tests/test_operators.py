@@ -64,3 +64,13 @@ def test_medians(spark, rows):
             continue
         assert mean[g] == statistics.median(vals)
         assert lower[g] == vals[(len(vals) - 1) // 2]
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up orders linking p00-p01, p01-p02, ... p39-p40, plus a separate pair.
+    edges = [(f"o{i}", f"p{i:02d}") for i in range(40)] + [(f"o{i}", f"p{i + 1:02d}") for i in range(40)]
+    edges += [("x", "q1"), ("x", "q2")]
+    from orderlake.operators.graph import bipartite_components
+    got = {r["product_id"]: r["component"] for r in bipartite_components(
+        spark.createDataFrame(edges, "order_id string, product_id string"), "order_id", "product_id").collect()}
+    assert got == {**{f"p{i:02d}": "p00" for i in range(41)}, "q1": "q1", "q2": "q1"}
