@@ -140,3 +140,14 @@ def run_all(spark: SparkSession, sources: Mapping[str, str], root: str,
             .unionByName(layer_summary(spark, root, SILVER, LAKE_TABLES)
                          .select(F.lit(SILVER).alias("layer"), "table_name", "n_rows"))
             .unionByName(gold.select(F.lit(GOLD).alias("layer"), "table_name", "n_rows")))
+
+
+# Fixed stamp of ``stamped_orders``, so the result repeats.
+EXAMPLE_STAMP = dt.datetime(2023, 1, 1, 6, 0, 0)
+
+
+def stamped_orders(spark: SparkSession, root: str, at: dt.datetime = EXAMPLE_STAMP) -> DataFrame:
+    """The raw orders with ``Ingestion_timestamp`` appended, as landing does."""
+    from orderlake.tables import RawTables
+
+    return stamp(RawTables(spark, root).orders, at)

@@ -151,3 +151,27 @@ SELECT order_id, strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS purc
        CAST(day(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS purchase_day
 FROM shop_orders
 """
+
+
+def customer_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The customers table projected to the dimension's five columns, every row kept."""
+    from orderlake.operators.dedup import project
+
+    return project(RawTables(spark, root).customers, CUSTOMER_COLUMNS)
+
+
+CUSTOMER_COLUMNS_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM customers
+"""
+
+
+def purchase_time_with_pattern(spark: SparkSession, root: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Every order's purchase time parsed with an explicit pattern (text in, zone-free time out)."""
+    orders = RawTables(spark, root).orders.select("order_id", PURCHASE_TS)
+    return normalize_timestamp(orders, PURCHASE_TS, fmt)
+
+
+PURCHASE_TIME_WITH_PATTERN_SQL = """
+SELECT order_id, strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS order_purchase_timestamp
+FROM shop_orders
+"""
