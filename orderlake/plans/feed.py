@@ -213,3 +213,10 @@ def order_feed_export(spark: SparkSession, root: str, out: str | None = None,
     return lines.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"),
                         n.alias("n_records"), first.alias("first_seq"),
                         (first + n - 1).alias("last_seq"))
+
+ORDER_FEED_BUILD_SQL = f"SELECT *, seq // 100 AS batch_id FROM ({FEED_NUMBERED_SQL})"
+
+ORDER_FEED_EXPORT_SQL = f"""
+SELECT seq // 100 AS batch_id, count(*) AS n_records, min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({FEED_NUMBERED_SQL}) GROUP BY 1
+"""
