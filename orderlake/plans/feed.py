@@ -87,6 +87,16 @@ def write_feed(feed: DataFrame, path: str) -> None:
     write_path(feed, path)
 
 
+def read_page(spark: SparkSession, feed_path: str, offset: int = 0, size: int = DEFAULT_BATCH) -> DataFrame:
+    """One page read from a stored feed.
+
+    The stored files hold contiguous ``seq`` ranges, so the range filter is
+    pushed to the Parquet scan and row groups outside the page are skipped
+    by their statistics: a client poll reads one page, not the feed.
+    """
+    return page(spark.read.parquet(feed_path), offset, size)
+
+
 # ---- queries over the raw tables ---------------------------------------------
 
 def _numbered(spark: SparkSession, root: str) -> DataFrame:

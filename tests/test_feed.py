@@ -100,3 +100,15 @@ def test_numbering_is_gap_free_under_any_partitioning(spark, values, parts):
     assert sorted(s for s, _, _ in got) == list(range(len(values)))
     ordered = sorted(((v is None, v if v is not None else 0, i) for i, v in enumerate(values)))
     assert [(v, i) for _, v, i in sorted(got)] == [(None if nn else v, i) for nn, v, i in ordered]
+
+
+def test_stored_feed_page_pushes_the_range_filter(spark, data_dir, workdir):
+    root = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(workdir, "feed")
+    stored = feed.order_feed_build(spark, root, path)
+    n = stored.count()
+    got = feed.read_page(spark, path, 200, 100)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(seq,200)" in plan and "LessThan(seq,300)" in plan
+    assert sorted(r["seq"] for r in got.collect()) == list(range(200, min(300, n)))
+    assert list(stored.columns[-2:]) == ["seq", "batch_id"]
