@@ -59,7 +59,6 @@ def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summaries(capacity, column), schema)
     merged = parts.groupBy("item").agg(F.sum("count").alias("est"), F.sum("rows").alias("_rows"))
-    total = merged.where(F.col("item").isNull()).select(F.col("_rows").alias("total"))
+    total = merged.where(F.col("item").isNull()).agg(F.sum("_rows").cast(T.LongType())).scalar()
     return (merged.where(F.col("item").isNotNull())
-            .crossJoin(F.broadcast(total))  # one row
-            .select("item", F.col("est").cast(T.LongType()).alias("est"), "total"))
+            .select("item", F.col("est").cast(T.LongType()).alias("est"), total.alias("total")))

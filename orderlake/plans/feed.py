@@ -69,12 +69,12 @@ def batch_manifest(batched: DataFrame, size: int = DEFAULT_BATCH) -> DataFrame:
     """One row per batch: rows in it, the next offset to ask for, and the total."""
     _check_size(size)
     per_batch = batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    # The feed total is the sum of the batch counts; a one-row aggregate.
-    total = per_batch.agg(F.sum("n_rows").cast(T.LongType()).alias("total_rows"))
-    return (per_batch.crossJoin(F.broadcast(total))
-            .select("batch_id", "n_rows",
-                    ((F.col("batch_id") + 1) * F.lit(size)).cast(T.LongType()).alias("next_offset"),
-                    "total_rows"))
+    # The feed total is the sum of the batch counts, as a scalar subquery.
+    total = per_batch.agg(F.sum("n_rows").cast(T.LongType())).scalar()
+    return per_batch.select(
+        "batch_id", "n_rows",
+        ((F.col("batch_id") + 1) * F.lit(size)).cast(T.LongType()).alias("next_offset"),
+        total.alias("total_rows"))
 
 
 def build_feed(orders: DataFrame, items: DataFrame, size: int = DEFAULT_BATCH) -> DataFrame:
