@@ -212,12 +212,12 @@ def order_feed_export(spark: SparkSession, root: str, out: str | None = None,
                       size: int = DEFAULT_BATCH) -> DataFrame:
     """Export the feed as JSON Lines, one line per batch; return per-batch counts read back."""
     from orderlake.session import scratch_path
-    from orderlake.sources.json_lines import export_batches
+    from orderlake.sources.json_lines import BATCH_LINE_SCHEMA, export_batches
 
     t = RawTables(spark, root)
     path = out or scratch_path(spark, "feed-json")
     export_batches(build_feed(t.orders, t.items, size), path)
-    lines = spark.read.json(path)
+    lines = spark.read.schema(BATCH_LINE_SCHEMA).json(path)
     n = F.size("orders").cast(T.LongType())
     first = (F.col("batch_id") * F.lit(size)).cast(T.LongType())
     return lines.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"),

@@ -24,7 +24,15 @@ def batch_payloads(batched: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def export_batches(batched: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Write one JSON line per batch to ``path`` (replacing it), in batch order."""
+    """Write one JSON line per batch to ``path``, replacing it.
+
+    Lines are sorted by batch within each file; a global order across
+    files would cost a second shuffle of the whole payload.
+    """
     cols = columns or [c for c in batched.columns if c not in ("seq", "batch_id")]
-    (batch_payloads(batched, cols).orderBy("batch_id")
+    (batch_payloads(batched, cols).sortWithinPartitions("batch_id")
      .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+
+
+# Enough of the exported shape to count records without inferring the records' schema.
+BATCH_LINE_SCHEMA = "batch_id BIGINT, orders ARRAY<STRING>"

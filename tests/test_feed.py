@@ -112,3 +112,26 @@ def test_stored_feed_page_pushes_the_range_filter(spark, data_dir, workdir):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(seq,200)" in plan and "LessThan(seq,300)" in plan
     assert sorted(r["seq"] for r in got.collect()) == list(range(200, min(300, n)))
     assert list(stored.columns[-2:]) == ["seq", "batch_id"]
+
+
+def test_export_lines_hold_batches_in_feed_order(spark, data_dir, workdir):
+    root = os.path.join(data_dir, "odd")
+    path = os.path.join(workdir, "json")
+    summary = {r["batch_id"]: r for r in feed.order_feed_export(spark, root, path).collect()}
+    numbered = duck(root).sql(feed.FEED_NUMBERED_SQL)
+    cols, rows = numbered.columns, numbered.fetchall()
+    by_seq = {row[cols.index("seq")]: dict(zip(cols, row)) for row in rows}
+    lines = []
+    for name in sorted(os.listdir(path)):
+        if name.endswith(".json"):
+            with open(os.path.join(path, name)) as f:
+                lines += [json.loads(x) for x in f if x.strip()]
+    assert len(lines) == len(summary) == (len(rows) + 99) // 100
+    for line in lines:
+        b = line["batch_id"]
+        assert summary[b]["n_records"] == len(line["orders"])
+        for i, rec in enumerate(line["orders"]):
+            want = by_seq[100 * b + i]
+            assert len(rec) == 14 and rec["order_id"] == want["order_id"]
+            assert rec["order_item_id"] == want["order_item_id"]
+            assert (rec["price"] is None) == (want["price"] is None)
