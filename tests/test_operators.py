@@ -74,3 +74,27 @@ def test_components_of_a_long_chain(spark):
     got = {r["product_id"]: r["component"] for r in bipartite_components(
         spark.createDataFrame(edges, "order_id string, product_id string"), "order_id", "product_id").collect()}
     assert got == {**{f"p{i:02d}": "p00" for i in range(41)}, "q1": "q1", "q2": "q1"}
+
+
+def test_numbering_splits_a_hot_timestamp(spark):
+    # Made-up rows: a third share one purchase time, ids all distinct.
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.sequence import number_rows
+    hot = dt.datetime(2021, 11, 26, 10, 0, 0)
+    rows = [(hot if i % 3 == 0 else dt.datetime(2021, 1, 1) + dt.timedelta(minutes=i), f"o{i:05d}")
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, order_id string")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, ["ts", "order_id"])
+        sizes = [r["n"] for r in numbered.groupBy(F.spark_partition_id().alias("p"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect()]
+        seqs = sorted(r["seq"] for r in numbered.select("seq").collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert seqs == list(range(3000))
+    assert len(sizes) > 1 and max(sizes) < 1000
