@@ -16,6 +16,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in RAW:
         path = os.path.join(root, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
