@@ -126,3 +126,38 @@ SELECT seller_id, count(*) AS n_lines, count(*) FILTER (WHERE s > 0) AS n_late,
        count(*) FILTER (WHERE s > 0) / count(*) AS late_share, avg(s / 3600.0) AS avg_delay_hours
 FROM x GROUP BY seller_id
 """
+
+
+def seller_late_handover_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and purchase month: lines handed over, how many late, and the late share.
+
+    Shows whether a seller's handover to the carrier improves over time.
+    Lines and orders are taken as in ``seller_delivery_delay``, restricted
+    to orders with a purchase time.
+    """
+    t = RawTables(spark, root)
+    orders = (distinct_orders(t.orders, [PURCHASE_TS, "order_delivered_carrier_date"])
+              .select("order_id", parse_ntz(PURCHASE_TS).alias("purchase_ts"),
+                      parse_ntz("order_delivered_carrier_date").alias("carrier_ts"))
+              .where(F.col("purchase_ts").isNotNull() & F.col("carrier_ts").isNotNull()))
+    lines = (distinct_lines(t.items).where(F.col("shipping_limit_date").isNotNull())
+             .select("order_id", "seller_id", parse_ntz("shipping_limit_date").alias("limit_ts")))
+    j = lines.join(orders, "order_id", "inner").select(
+        "seller_id", month_start("purchase_ts").alias("month"),
+        (seconds_between("limit_ts", "carrier_ts") > 0).alias("late"))
+    return j.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("late"), 1)).alias("n_late"),
+    ).withColumn("late_share", F.col("n_late") / F.col("n_lines"))
+
+
+SELLER_LATE_HANDOVER_TREND_SQL = """
+WITH o AS (SELECT DISTINCT order_id, strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS p,
+                  strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') AS c
+           FROM (SELECT DISTINCT * FROM shop_orders)
+           WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_carrier_date IS NOT NULL),
+l AS (SELECT *, strptime(shipping_limit_date, '%Y-%m-%d %H:%M:%S') AS lim
+      FROM (SELECT DISTINCT * FROM order_items) WHERE shipping_limit_date IS NOT NULL)
+SELECT l.seller_id, CAST(date_trunc('month', o.p) AS DATE) AS month, count(*) AS n_lines,
+       count(*) FILTER (WHERE o.c > l.lim) AS n_late, count(*) FILTER (WHERE o.c > l.lim) / count(*) AS late_share
+FROM l JOIN o USING (order_id) GROUP BY 1, 2
+"""
