@@ -77,6 +77,24 @@ def batch_manifest(batched: DataFrame, size: int = DEFAULT_BATCH) -> DataFrame:
         total.alias("total_rows"))
 
 
+def manifest_for_rows(spark: SparkSession, n_rows: int, size: int = DEFAULT_BATCH) -> DataFrame:
+    """The batch manifest of a feed of ``n_rows`` rows, without numbering it.
+
+    Every batch holds ``size`` rows except the last, so the manifest follows
+    from the row count.  Batch ids are generated by ``spark.range`` across
+    the cluster's default parallelism.
+    """
+    _check_size(size)
+    n_batches = -(-n_rows // size)
+    ids = spark.range(0, n_batches).withColumnRenamed("id", "batch_id")
+    start = F.col("batch_id") * F.lit(size)
+    return ids.select(
+        "batch_id",
+        F.least(F.lit(size).cast(T.LongType()), F.lit(n_rows) - start).alias("n_rows"),
+        (start + F.lit(size)).alias("next_offset"),
+        F.lit(n_rows).cast(T.LongType()).alias("total_rows"))
+
+
 def build_feed(orders: DataFrame, items: DataFrame, size: int = DEFAULT_BATCH) -> DataFrame:
     """Feed lines with ``seq`` and ``batch_id``."""
     return assign_batches(sequence(build_feed_lines(orders, items)), size)
@@ -145,9 +163,14 @@ def feed_batches(spark: SparkSession, root: str, size: int = DEFAULT_BATCH) -> D
 
 
 def feed_manifest(spark: SparkSession, root: str, size: int = DEFAULT_BATCH) -> DataFrame:
-    """Rows per batch, next offset and total rows of the feed."""
+    """Rows per batch, next offset and total rows of the feed.
+
+    Only the feed's row count is needed (a join and a count, no sort): the
+    numbering fixes which rows fall in a batch, not how many.
+    """
     _check_size(size)
-    return batch_manifest(assign_batches(_numbered(spark, root).select("seq"), size), size)
+    t = RawTables(spark, root)
+    return manifest_for_rows(spark, build_feed_lines(t.orders, t.items).count(), size)
 
 
 def feed_json_records(spark: SparkSession, root: str) -> DataFrame:

@@ -68,10 +68,13 @@ def test_pages_concatenate(spark, data_dir):
     assert feed.page(whole, n, 250).count() == 0
 
 
+@pytest.mark.parametrize("from_count", [False, True])
 @pytest.mark.parametrize("n, batches", [(0, 0), (1, 1), (100, 1), (101, 2), (250, 3)])
-def test_batch_counts(spark, n, batches):
+def test_batch_counts(spark, n, batches, from_count):
     df = spark.range(n).withColumnRenamed("id", "seq")
-    manifest = feed.batch_manifest(feed.assign_batches(df, 100), 100).orderBy("batch_id").collect()
+    manifest = (feed.manifest_for_rows(spark, n, 100) if from_count
+                else feed.batch_manifest(feed.assign_batches(df, 100), 100))
+    manifest = manifest.orderBy("batch_id").collect()
     assert len(manifest) == batches
     if n:
         assert manifest[-1]["n_rows"] == n - 100 * (batches - 1)
