@@ -119,3 +119,15 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, data_dir):
     err_fc = sum(abs(fc[k] - v) for k, v in actual.items())
     err_mean = sum(abs(np.mean(mean12[k[0]]) - v) for k, v in actual.items())
     assert err_fc <= err_mean * 1.25
+
+
+def test_fitted_model_scores_every_delivered_order(spark, data_dir, workdir):
+    from pyspark.ml import PipelineModel
+
+    root = os.path.join(data_dir, "sf0.001")
+    model = learning.fit_late_delivery_model(spark, root)
+    path = os.path.join(workdir, "model")
+    model.write().save(path)
+    features = learning.late_delivery_features(RawTables(spark, root))
+    scored = PipelineModel.load(path).transform(features)
+    assert scored.count() == features.count()
