@@ -15,9 +15,10 @@ def test_signature_agreement_estimates_jaccard(spark):
     rows = [("a", f"u{i}") for i in range(40)] + [("b", f"u{i}") for i in range(10, 50)] + \
         [("c", f"v{i}") for i in range(40)]
     sig = signatures(spark.createDataFrame(rows, "k string, m string"), "k", "m", 200)
-    pairs = sig.alias("x").crossJoin(sig.alias("y")).where("x.k < y.k") \
-        .select("x.k", "y.k", agreement("x.signature", "y.signature").alias("j")).collect()
-    got = {(r[0], r[1]): r["j"] for r in pairs}
+    by_key = {r["k"]: r["signature"] for r in sig.collect()}
+    pairs = [(a, b, by_key[a], by_key[b]) for a in by_key for b in by_key if a < b]
+    df = spark.createDataFrame(pairs, "a string, b string, x array<bigint>, y array<bigint>")
+    got = {(r["a"], r["b"]): r["j"] for r in df.select("a", "b", agreement("x", "y").alias("j")).collect()}
     assert abs(got[("a", "b")] - 0.6) < 0.15
     assert got[("a", "c")] < 0.05 and got[("b", "c")] < 0.05
     assert {r["k"]: r["n_members"] for r in sig.collect()} == {"a": 40, "b": 40, "c": 40}
