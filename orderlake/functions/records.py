@@ -23,7 +23,7 @@ def record_field(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         c = F.when(~F.isnan(c), c)
     elif isinstance(dtype, _TIME_TYPES):
-        c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        c = c.cast(T.TimestampNTZType()).cast(T.StringType())
     return c.alias(name)
 
 

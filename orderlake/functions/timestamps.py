@@ -63,6 +63,12 @@ def month_start(ts: str | Column) -> Column:
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
+    """Seconds from ``start`` to ``end`` (negative when end is earlier), whatever the session zone.
+
+    Both are zone-free times of whole seconds.
+    """
+    def of_day(time: Column) -> Column:
+        return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
     s, e = _as_column(start), _as_column(end)
-    return F.timestamp_diff("SECOND", s, e)
+    return F.datediff(F.to_date(e), F.to_date(s)).cast("bigint") * 86400 + of_day(e) - of_day(s)

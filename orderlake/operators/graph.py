@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``right`` vertex with the smallest ``right`` vertex of its component.
 
     ``edges`` holds (left, right) pairs; returns (right, component).
@@ -28,7 +28,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     edges = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()) \
         .distinct().checkpoint(eager=True)
     labels = edges.select(right).distinct().withColumn("label", F.col(right)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         side = edges.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
         pulled = edges.join(side, left).groupBy(right).agg(F.min("label").alias("new"))
         hooked = labels.join(pulled, right, "left").select(
@@ -42,4 +42,3 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         labels = nxt.drop("_moved")
         if moved == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

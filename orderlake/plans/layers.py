@@ -67,7 +67,7 @@ def run_bronze(spark: SparkSession, sources: Mapping[str, str], root: str,
     Every table of one run carries the same stamp.  Returns one row per
     landed table read back: table_name, n_rows, n_columns, stamp.
     """
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at or dt.datetime.now(dt.timezone.utc)
     missing = [name for name in LAKE_TABLES if name not in sources]
     if missing:
         raise ValueError(f"no source for {', '.join(missing)}")
@@ -98,12 +98,14 @@ def layer_summary(spark: SparkSession, root: str, layer: str, names, with_stamp:
 def run_silver(spark: SparkSession, root: str) -> DataFrame:
     """Copy bronze to silver, parsing the orders' purchase time zone-free.
 
-    Orders are written first, so a malformed time stops the run before any
-    other table is replaced; the other four are then written concurrently.
+    All times are read before any table is replaced, so a malformed time stops
+    the run and leaves the old silver tables as they were.
     Returns the silver orders read back.
     """
     plans = {name: read_table(spark, root, BRONZE, name) for name in LAKE_TABLES}
-    write_table(normalize_timestamp(plans.pop(ORDERS), PURCHASE_TS), root, SILVER, ORDERS)
+    orders = normalize_timestamp(plans.pop(ORDERS), PURCHASE_TS)
+    orders.agg(F.count(PURCHASE_TS)).first()
+    write_table(orders, root, SILVER, ORDERS)
     write_tables(plans, root, SILVER)
     return read_table(spark, root, SILVER, ORDERS).select(
         "order_id", "customer_id", "order_status", PURCHASE_TS)

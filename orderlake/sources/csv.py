@@ -28,8 +28,14 @@ def _reader(spark: SparkSession, multiline: bool):
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = False) -> DataFrame:
-    """Read a CSV export with a header; empty fields read as null."""
+    """Read a CSV export with a header; empty fields read as null.
+
+    With a declared ``schema``, the header must have exactly its names in its order.
+    """
     if schema is not None:
+        header = _reader(spark, multiline).csv(path).columns
+        if header != schema.names:
+            raise ValueError(f"the header of {path} is {header}, not {schema.names}")
         return (_reader(spark, multiline).schema(schema)
                 .option("enforceSchema", "false").csv(path))
     inferred = _reader(spark, multiline).option("inferSchema", "true").csv(path).schema
