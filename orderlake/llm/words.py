@@ -17,6 +17,9 @@ import pyarrow as pa
 #: The same words as a regular expression of Spark SQL, for JVM-side operators.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
+#: Larger columns are worked on in halves, to bound the intermediate arrays.
+_BYTES_AT_ONCE = 1 << 22
+
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -52,6 +55,11 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    if len(data) > _BYTES_AT_ONCE and len(column) > 1:
+        half = len(column) // 2
+        first, first_offsets = hashed_words(column.slice(0, half))
+        second, second_offsets = hashed_words(column.slice(half))
+        return np.concatenate([first, second]), np.concatenate([first_offsets, second_offsets[1:] + len(first)])
     space = _IS_SPACE[data]
     edge = np.ones(len(data) + 1, dtype=bool)  # edge[i]: a word can't run from byte i-1 into byte i
     edge[1:-1] = space[:-1]
