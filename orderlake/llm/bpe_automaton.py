@@ -11,8 +11,8 @@ can follow whatever ``a`` could follow.  A new state or arc therefore keeps only
 link to the one that it copies and the rule's number.  Building takes one
 step per rule.
 
-*Encoding.*  The automaton runs over a word from left to right, tries longer arcs
-first and steps back where it gets stuck.  Transitions are looked up in a table
+*Encoding.*  The automaton runs over a word from left to right, takes the longest arc
+each time and steps back where it gets stuck.  Transitions are looked up in a table
 that fills as arcs are first used.
 
 *Decoding.*  Every arc is labelled with its bytes; a path emits its labels.
@@ -21,12 +21,15 @@ that fills as arcs are first used.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,6 +37,8 @@ from tokenizers import Tokenizer
 from orderlake.llm import pretokens
 
 _NEVER = 1 << 60
+#: Texts that are held as Python objects at once.
+_TEXTS = 1_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -59,7 +64,13 @@ class MergeAutomaton:
         # Tokens that no rule makes are not on any path.
         self._arcs = {label: number for number, label in self.labels.items()
                       if len(label) == 1 or number in self._copied}
-        self._longest = max(map(len, self._arcs))
+        self._lengths = {number: len(label) for label, number in self._arcs.items()}
+        self._shorter = {number: next((self._arcs[label[:n]] for n in range(len(label) - 1, 0, -1)
+                                       if label[:n] in self._arcs), None) for label, number in self._arcs.items()}
+        self._reader = ahocorasick.Automaton()  # finds the longest arc at each step
+        for label, number in self._arcs.items():
+            self._reader.add_word(label.decode("latin-1"), number)
+        self._reader.make_automaton()
         self._table: dict[tuple[int, int], bool] = {}
 
     def _add_gadget(self, rule: int, a: int, b: int, c: int) -> None:
@@ -71,7 +82,7 @@ class MergeAutomaton:
         """Whether the state behind ``last`` has an arc ``token``."""
         known = self._table.get((last, token))
         if known is None:
-            if len(self._table) > 4_000_000:
+            if len(self._table) > 500_000:
                 self._table.clear()
             known = self._table[last, token] = self._find_arc(last, token)
         return known
@@ -95,30 +106,35 @@ class MergeAutomaton:
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of a pre-token."""
-        if word in self._arcs:
-            return [self._arcs[word]]
-        # Take the longest arc that can follow.  A position from which no arc leads on is
-        # closed for good, as only one path leads to it.
-        arcs, table = self._arcs, self._table
-        path, closed, at, end = [], set(), 0, min(len(word), self._longest)
-        while at < len(word):
-            while end > at:
-                token = arcs.get(word[at:end])
-                if token is not None and end not in closed:
-                    if not path:
-                        break
-                    known = table.get((path[-1], token))
-                    if known or known is None and self.can_follow(path[-1], token):
-                        break
-                end -= 1
-            if end > at:
-                path.append(token)
-                at, end = end, min(len(word), end + self._longest)
-            else:
+        text = word.decode("latin-1")
+        path = [token for _, token in self._reader.iter_long(text)]
+        for i in range(len(path) - 1):
+            if not self.can_follow(path[i], path[i + 1]):
+                return self._search(text, path[:i + 1], path[i + 1])
+        return path  # only one path is accepted
+
+    def _search(self, text: str, path: list[int], token: int | None) -> list[int]:
+        """The accepted path, from where taking the longest arc gets stuck at ``token``.
+
+        Longer arcs come first.  A position from which no arc leads on is closed for
+        good, as only one path leads to it.
+        """
+        lengths, closed = self._lengths, set()
+        at = sum(lengths[t] for t in path)
+        while True:
+            while token is not None and (at + lengths[token] in closed
+                                         or path and not self.can_follow(path[-1], token)):
+                token = self._shorter[token]
+            if token is None:
                 closed.add(at)
-                end = at
-                at -= len(self.labels[path.pop()])
-        return path
+                token = path.pop()
+                at -= lengths[token]
+            else:
+                path.append(token)
+                at += lengths[token]
+                if at == len(text):
+                    return path
+                token = next(self._reader.iter_long(text, at))[1]
 
 
 @lru_cache(maxsize=2)
@@ -147,19 +163,22 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         tokenizer, automaton, added, known = _compiled(spec.value)
         splitter = pretokens.Splitter(tokenizer)
 
-        def encode(text):
+        def encode(text: str) -> bytes:
             ids = [[added[word]] if word in added else automaton.encode(word.encode())
                    for word in splitter.words(text)]
-            return np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+            return array("i", chain.from_iterable(ids)).tobytes()
 
-        for batch in batches:
+        for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, len(b), _TEXTS)):
             encoded = []
             for text in batch.column(1).to_pylist():
                 first, *parts = splitter.parts(text)
-                for part in parts:
-                    if part not in known:
-                        known[part] = encode(" " + part)
-                encoded.append(encode(first) + b"".join(map(known.__getitem__, parts)))
+                own = list(map(known.get, parts))
+                if None in own:
+                    for part in parts:
+                        if part not in known:
+                            known[part] = encode(" " + part)
+                    own = map(known.__getitem__, parts)
+                encoded.append(encode(first) + b"".join(own))
                 if len(known) > pretokens.REMEMBERED:
                     known.clear()
             offsets = np.cumsum([0, *map(len, encoded)]) // 4
@@ -184,9 +203,11 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str | None = None) -> DataF
     def run(batches):
         _, automaton, *_ = _compiled(spec.value)
         label = automaton.labels.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(label, ids.as_py() or ())).decode("utf-8", "replace")
-                     for ids in batch.column("ids")]
+        for batch in (b.slice(i, _TEXTS) for b in batches for i in range(0, len(b), _TEXTS)):
+            ids = batch.column("ids")
+            labels = list(map(label, ids.flatten().to_numpy().tolist()))
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+            texts = [b"".join(labels[start:end]).decode("utf-8", "replace") for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
 

@@ -26,7 +26,7 @@ _UNSETTLED = re.compile("[^\x00-ԯ‐-⁤　-ヿ一-鿯가-힣]")
 _UNCLEAR = re.compile(r"\s\x20|\x20\s")
 
 #: Distinct parts whose result a task remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def tokenizer_file(path: str | None) -> str:
@@ -59,13 +59,13 @@ class Splitter:
 
         The blanks are left out.  A text that can't be cut at its blanks is one part.
         """
-        if _UNCLEAR.search(text) or self._marks is not None and self._marks.search(text):
+        if _UNCLEAR.search(text) or any(mark in text for mark in self._added):
             return [text]
         return text.split(" ")
 
     def words(self, text: str) -> list[str]:
         """The pre-tokens of a text and its added tokens."""
-        if self._marks is None or self._marks.search(text) is None:
+        if not any(mark in text for mark in self._added):
             return self._pretokens(text)
         return [w for part in self._marks.split(text)
                 for w in ([part] if part in self._added else self._pretokens(part))]
