@@ -7,6 +7,7 @@ Run it with ``run(spark, root)``, where ``root`` holds ``documents.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.llm import bpe_automaton, line_quality, mixing, ngram_join
 from orderlake.session import scratch_path
@@ -14,7 +15,7 @@ from orderlake.session import scratch_path
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop poor documents and the poor lines of the others."""
-    return line_quality.keep_clean_texts(docs)
+    return line_quality.keep_clean_texts(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -142,5 +142,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_clean_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Drop rejected rows and reduce the others' texts to their clean lines."""
-    judged = judge_texts(docs, text_col).where("quality.kept")
-    return judged.withColumn(text_col, F.col("quality.clean_text")).select(*docs.columns)
+    # A numbered projection keeps the optimizer from moving the test below it, which would
+    # copy the nested rule expressions over and over.
+    judged = judge_texts(docs, text_col).withColumn("_row", F.monotonically_increasing_id())
+    kept = judged.where(F.col("quality.kept") & (F.col("_row") >= 0))
+    return kept.withColumn(text_col, F.col("quality.clean_text")).select(*docs.columns)
