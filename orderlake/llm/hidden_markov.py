@@ -34,6 +34,8 @@ from orderlake.session import checkpoint_root
 
 #: Tokens that are worked on at once; bounds a task's memory.
 CHUNK_TOKENS = 400_000
+#: Rarer words tell too little about a state to have emission probabilities of their own.
+LEAST_COUNT = 5
 #: Weight, in tokens, of the corpus-wide word shares in each state's emissions.
 PRIOR_TOKENS = 50.0
 
@@ -186,7 +188,7 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 100_000, states:
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     n_texts = texts.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
+    top = counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
     words = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     known = Vocabulary(words[order], top.column("n").to_numpy()[order], total["n"] + n_texts,
