@@ -2,8 +2,8 @@
 
 Both sides grow with the data, so no broadcast is forced: the planner picks
 a sort-merge join and adaptive execution switches to a broadcast only when
-the runtime size of a side proves small, and splits a skewed partition if
-one order id is hot.  Null keys never match.
+the runtime size of a side proves small.  It splits a hot order id only if both
+sides come straight from a shuffle.  Null keys never match.
 """
 
 from __future__ import annotations
