@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.timestamps import parse_ntz
+from orderlake.session import stored
 from orderlake.tables import PURCHASE_TS
 
 
@@ -56,11 +57,12 @@ def product_category(products: DataFrame) -> DataFrame:
     """One row per product_id: its category trimmed and lower-cased.
 
     When a product's rows give several non-null values the smallest wins.
+    The lookup is stored, so joins with it can split a bestseller's lines.
     """
-    return products.groupBy("product_id").agg(
+    return stored(products.groupBy("product_id").agg(
         F.min(F.lower(F.trim("product_category_name"))).alias("category"),
         F.max("product_weight_g").alias("product_weight_g"),
-    )
+    ), "products")
 
 
 def orders_with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from orderlake.functions.text import fold_column
 from orderlake.operators.order_stats import medians
 from orderlake.plans.common import customer_attributes, distinct_lines, distinct_orders
 from orderlake.plans.star import build_dm_customers
+from orderlake.session import stored
 from orderlake.tables import RawTables
 
 # Bounding box of the country; points outside it are outliers.
@@ -47,7 +48,7 @@ FROM p GROUP BY z
 def customer_geo_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct customer record with its zip prefix's point (null when none)."""
     t = RawTables(spark, root)
-    points = build_zip_centroids(t.geolocation).select(
+    points = stored(build_zip_centroids(t.geolocation), "zips").select(
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng")
     return build_dm_customers(t.customers).join(points, "customer_zip_code_prefix", "left").select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
@@ -90,7 +91,7 @@ def order_geo_grid(spark: SparkSession, root: str) -> DataFrame:
     """Orders and sales value on a one-degree grid, placed by the buyer's zip point."""
     t = RawTables(spark, root)
     zips = customer_attributes(t.customers).select("customer_id", "zip_code_prefix")
-    points = build_zip_centroids(t.geolocation).select("zip_code_prefix", "lat", "lng")
+    points = stored(build_zip_centroids(t.geolocation), "zips").select("zip_code_prefix", "lat", "lng")
     revenue = distinct_lines(t.items).groupBy("order_id").agg(F.sum("price").alias("_rev"))
     orders = (distinct_orders(t.orders, ["customer_id"])
               .join(zips, "customer_id", "inner")

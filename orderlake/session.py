@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at
 # run time (broadcast when a side proves small, split skewed partitions);
@@ -59,3 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back.
+
+    Adaptive execution splits a hot key of a join only when both sides come straight
+    from a shuffle.  An aggregated side doesn't, but its stored copy does.  The
+    planner also knows the copy's true size when it decides on a broadcast.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

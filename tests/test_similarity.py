@@ -24,27 +24,27 @@ def test_signature_agreement_estimates_jaccard(spark):
     assert {r["k"]: r["n_members"] for r in sig.collect()} == {"a": 40, "b": 40, "c": 40}
 
 
-def test_similarity_groups_estimate_true_jaccard(spark, data_dir):
+def test_most_similar_products_equal_brute_force(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    got = baskets.product_similarity(spark, root).collect()
-    pairs = baskets.buyer_product_pairs(RawTables(spark, root)).collect()
-    buyers = defaultdict(set)
-    for r in pairs:
+    buyers, bought = defaultdict(set), defaultdict(set)
+    for r in baskets.buyer_product_pairs(RawTables(spark, root)).collect():
         buyers[r["product_id"]].add(r["customer_unique_id"])
+        bought[r["customer_unique_id"]].add(r["product_id"])
+
+    def jaccard(a, b):
+        return len(buyers[a] & buyers[b]) / len(buyers[a] | buyers[b])
+
+    best = {p: max((jaccard(p, q) for u in own for q in bought[u] if q != p), default=None)
+            for p, own in buyers.items()}
+    got = baskets.product_similarity(spark, root).collect()
     assert {r["product_id"] for r in got} == set(buyers)
-    sizes = defaultdict(int)
     for r in got:
-        sizes[r["similar_group"]] += 1
         assert r["n_buyers"] == len(buyers[r["product_id"]])
-        head = buyers[r["similar_group"]]
-        exact = len(head & buyers[r["product_id"]]) / len(head | buyers[r["product_id"]])
-        assert abs(r["similarity"] - exact) <= 0.3
-        assert r["similar_group"] <= r["product_id"]
-    assert all(sizes[r["similar_group"]] == r["group_size"] for r in got)
-    # Products with identical buyer sets always share a group.
-    by_set = defaultdict(set)
-    for p, b in buyers.items():
-        by_set[frozenset(b)].add(p)
-    group = {r["product_id"]: r["similar_group"] for r in got}
-    for members in by_set.values():
-        assert len({group[p] for p in members}) == 1
+        if r["rank"] is not None:
+            assert r["shared_buyers"] == len(buyers[r["product_id"]] & buyers[r["similar_product"]]) > 0
+            assert r["similarity"] == jaccard(r["product_id"], r["similar_product"])
+    first = {r["product_id"]: r["similarity"] for r in got if r["rank"] in (None, 1)}
+    matched = [p for p, value in best.items() if value is not None]
+    assert len(matched) > 100
+    found = sum(first[p] == best[p] for p in matched) / len(matched)
+    assert found >= 0.9, found
