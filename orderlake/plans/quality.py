@@ -193,6 +193,9 @@ FROM r WHERE raw NOT IN (SELECT product_category_name FROM category_names)
 """
 
 
+#: Copies of one line that are restored at once.
+_RUN = 10_000
+
 QUARANTINE_REASONS = ("null_key", "orphan", "null_price", "negative_amount", "repeat", "valid")
 
 
@@ -202,7 +205,8 @@ def classify_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     Rules in order: null order id, orphan, null price, negative price or
     freight, and repeat (of k identical rows, k-1 are repeats).  Rows are
     counted per distinct tuple first, so a large group of copies is one
-    row through the join; ``explode`` then restores one row per input row.
+    row through the join; ``explode`` then restores one row per input row, in
+    runs of at most ``_RUN`` copies.
     """
     counted = items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_k"))
     order_ids = orders.select(F.col("order_id").alias("_oid")).where(
@@ -213,10 +217,12 @@ def classify_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
                   .when(F.col("price").isNull(), "null_price")
                   .when((F.col("price") < 0) | (F.col("freight_value") < 0), "negative_amount"))
     # A clean tuple yields one valid row and k-1 repeats; a failing tuple k failing rows.
-    statuses = F.when(first_rule.isNotNull(), F.array_repeat(first_rule, F.col("_k").cast("int"))) \
-        .otherwise(F.concat(F.array(F.lit("valid")),
-                            F.array_repeat(F.lit("repeat"), (F.col("_k") - 1).cast("int"))))
-    return flagged.select(*items.columns, F.explode(statuses).alias("status"))
+    runs = flagged.withColumn("_rule", F.coalesce(first_rule, F.lit("repeat"))).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_k") - 1, F.lit(_RUN).cast("bigint"))))
+    copies = F.array_repeat("_rule", F.least(F.col("_k") - F.col("_from"), F.lit(_RUN)).cast("int"))
+    statuses = F.transform(copies, lambda rule, i: F.when(
+        (rule == "repeat") & (F.col("_from") + i == 0), "valid").otherwise(rule))
+    return runs.select(*items.columns, F.explode(statuses).alias("status"))
 
 
 def quarantine_lines(orders: DataFrame, items: DataFrame, valid_path: str,
