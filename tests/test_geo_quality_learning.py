@@ -97,7 +97,7 @@ def test_forecast_recovers_a_linear_trend(spark):
         rows.append(("flat", m, 7))
     series = spark.createDataFrame(rows, "category string, month date, n_lines long")
     got = {(r["category"], r["month"]): r["forecast_lines"]
-           for r in learning.forecast_monthly(series, horizon=2, history=12).collect()}
+           for r in learning.forecast_monthly(series, horizon=2).collect()}
     assert got[("up", dt.date(2022, 1, 1))] == pytest.approx(58.0)
     assert got[("up", dt.date(2022, 2, 1))] == pytest.approx(60.0)
     assert got[("flat", dt.date(2022, 2, 1))] == pytest.approx(7.0)
@@ -110,7 +110,7 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, data_dir):
     cut = dt.date(last.year - (1 if last.month <= 3 else 0), (last.month - 4) % 12 + 1, 1)
     train = series.where(series.month <= cut)
     fc = {(r["category"], r["month"]): r["forecast_lines"]
-          for r in learning.forecast_monthly(train, horizon=3, history=12).collect()}
+          for r in learning.forecast_monthly(train, horizon=3).collect()}
     actual = {(r["category"], r["month"]): r["n_lines"] for r in series.where(series.month > cut).collect()}
     mean12 = {}
     for r in train.collect():
@@ -118,7 +118,7 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, data_dir):
             mean12.setdefault(r["category"], []).append(r["n_lines"])
     err_fc = sum(abs(fc[k] - v) for k, v in actual.items())
     err_mean = sum(abs(np.mean(mean12[k[0]]) - v) for k, v in actual.items())
-    assert err_fc <= err_mean * 1.25
+    assert err_fc < err_mean
 
 
 def test_fitted_model_scores_every_delivered_order(spark, data_dir, workdir):
