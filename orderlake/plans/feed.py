@@ -149,11 +149,26 @@ def feed_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_page(spark: SparkSession, root: str, offset: int = 0, size: int = DEFAULT_BATCH) -> DataFrame:
-    """One page of the feed, as a polling client receives it."""
+    """One page of the feed, as a polling client receives it.
+
+    Lines are counted per purchase day first.  Only the days that hold the page are
+    sorted and numbered.
+    """
     _check_size(size)
     if offset < 0:
         raise ValueError(f"offset must not be negative, got {offset}")
-    return page(feed_sequence(spark, root), offset, size)
+    lines = feed_order_lines(spark, root)
+    # Lines without a purchase time come last.
+    day = F.coalesce(F.unix_date(F.to_date(PURCHASE_TS)), F.lit(2**31 - 1))
+    days = lines.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per calendar day, so this window is small.
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    first, last, before = days.where((F.col("_before") < offset + size) & (F.col("_before") + F.col("_n") > offset)) \
+        .agg(F.min("_day"), F.max("_day"), F.min("_before")).first()
+    held = lines.where(day.between(first, last)) if first is not None else lines.where(F.lit(False))
+    numbered = sequence(held).withColumn("seq", F.col("seq") + F.lit(before or 0).cast("bigint"))
+    return page(numbered.select(*SEQUENCE_COLUMNS), offset, size)
 
 
 def feed_batches(spark: SparkSession, root: str, size: int = DEFAULT_BATCH) -> DataFrame:

@@ -138,3 +138,10 @@ def test_export_lines_hold_batches_in_feed_order(spark, data_dir, workdir):
             assert len(rec) == 14 and rec["order_id"] == want["order_id"]
             assert rec["order_item_id"] == want["order_item_id"]
             assert (rec["price"] is None) == (want["price"] is None)
+
+
+def test_pages_are_slices_of_the_feed(spark, sf_small):
+    whole = sorted(feed.feed_sequence(spark, sf_small).collect(), key=lambda r: r["seq"])
+    for offset in (0, len(whole) // 2, len(whole) - 30, len(whole)):
+        got = sorted(feed.feed_page(spark, sf_small, offset, 70).collect(), key=lambda r: r["seq"])
+        assert got == whole[offset:offset + 70]
