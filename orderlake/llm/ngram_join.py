@@ -10,10 +10,12 @@ compares all texts with each other:
    The space of n-gram hashes is cut into more than ``k`` ranges, so the sets
    agree fully on at least one range.  Sets that agree on a range fall into one
    tile; sets without company are done.  This step loses no link.
-3. *Bitmap signatures.*  Each set in a tile is hashed into a bitmap of
-   n-gram parities.  Bits that differ between two bitmaps are n-grams that
-   differ, so a bit count bounds the overlap from above and drops most pairs.
-4. *Exact check.*  The remaining pairs intersect their sorted n-gram arrays.
+3. *Bitmap signatures.*  Each set is hashed into a bitmap of n-gram parities.
+   Bits that differ between two bitmaps are n-grams that differ, so a bit count
+   bounds the overlap from above and drops most pairs.  Tiles hold bitmaps only,
+   which take a small part of the texts' space.
+4. *Exact check.*  Texts travel only for sets that are left, in new tiles of sets that
+   may be linked.  Pairs there intersect their sorted n-gram arrays.
 
 Equal sets collapse to one before step 2, so a huge group of copies costs one
 set.  A pair whose texts are already connected needs no check, so a large group
@@ -23,10 +25,11 @@ of near copies costs about one check per text rather than one per pair.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.grouped import map_groups
@@ -92,15 +95,17 @@ def _digest(grams: np.ndarray) -> tuple[int, int]:
 def _describe_sets(n: int):
     def run(batches):
         for batch in batches:
-            sizes, first, second = [], [], []
+            sizes, first, second, bitmaps = [], [], [], []
             for grams in ngram_sets(batch.column(1), n):
                 a, b = _digest(grams)
                 sizes.append(len(grams))
                 first.append(a)
                 second.append(b)
+                bitmaps.append(_parity_bitmap(grams).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64())], ["id", "n_grams", "digest", "digest2"])
+                 pa.array(second, pa.int64()), pa.array(bitmaps, pa.binary())],
+                ["id", "n_grams", "digest", "digest2", "bitmap"])
     return run
 
 
@@ -127,52 +132,67 @@ def _emit_ranges(n: int, percent: int):
     return run
 
 
-def _parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words per set: bit b is the parity of its n-grams hashed to b."""
-    bits = 1 << int(np.clip(max(map(len, sets)), 64, 8192) - 1).bit_length()
-    out = np.zeros((len(sets), bits // 64), np.uint64)
-    for row, grams in zip(out, sets):
-        odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-        row[:] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
-    return out
+def _parity_bitmap(grams: np.ndarray) -> np.ndarray:
+    """Bit b is the parity of the n-grams hashed to b; there are about as many bits as n-grams."""
+    bits = 1 << (max(64, len(grams)) - 1).bit_length()
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _connect(table: pa.Table, sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int,
+             confirm: Callable[[int, int], bool]) -> Iterator[pa.RecordBatch]:
+    """Links that connect a tile's sets just as all its links do.
+
+    A pair is linked if its bitmaps allow it and ``confirm`` agrees.
+    """
+    order = np.argsort(sizes, kind="stable")
+    ids, side = table.column("id").to_numpy()[order], table.column("side").to_numpy()[order]
+    sizes, bitmaps = sizes[order], [bitmaps[i] for i in order]
+    ends = np.searchsorted(sizes, 100 * sizes // percent, side="right")
+    group, one_sided = np.arange(len(ids)), side.min() == side.max()
+    left, right, folded, first = [], [], np.zeros((0, 0), np.uint64), 0
+    for i in range(len(ids) - 1):
+        near = np.arange(i + 1, ends[i])
+        near = near[(group[near] != group[i]) & (one_sided | (side[near] != side[i]))]
+        if not len(near):
+            continue
+        if folded.shape[1] != len(bitmaps[i]):  # larger sets have longer bitmaps; fold those to this length
+            first = i
+            folded = np.array([np.bitwise_xor.reduce(b.reshape(-1, len(bitmaps[i])), axis=0) for b in bitmaps[i:]])
+        differ = np.bitwise_count(folded[near - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64)
+        near = near[(100 + percent) * differ <= (100 - percent) * (sizes[near] + sizes[i])]
+        while len(near):
+            j, near = near[0], near[1:]
+            if confirm(order[i], order[j]):
+                left.append(ids[i])
+                right.append(ids[j])
+                group[group == group[j]] = group[i]
+                near = near[group[near] != group[i]]
+    if left:
+        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+
+def _possible_links(percent: int):
+    def run(table: pa.Table):
+        if len(table) > 1:
+            bitmaps = [np.frombuffer(b, np.uint64) for b in table.column("bitmap").to_pylist()]
+            yield from _connect(table, table.column("n_grams").to_numpy(), bitmaps, percent, lambda i, j: True)
+    return run
 
 
-def _links_in_tile(n: int, percent: int):
-    """Links that connect a tile's sets just as all its links do."""
+def _exact_links(n: int, percent: int):
     def run(table: pa.Table):
-        ids = table.column("id").to_numpy()
-        if len(ids) < 2:
+        if len(table) < 2:
             return
-        side = table.column("side").to_numpy()
         sets = list(ngram_sets(table.column("text").combine_chunks(), n))
-        order = np.argsort([len(s) for s in sets], kind="stable")
-        ids, side, sets = ids[order], side[order], [sets[i] for i in order]
-        sizes = np.array([len(s) for s in sets])
-        bitmaps, group = _parity_bitmaps(sets), np.arange(len(ids))
-        one_sided = side.min() == side.max()
-        left, right = [], []
-        for i in range(len(ids) - 1):
-            last = np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
-            near = np.arange(i + 1, last)
-            near = near[group[near] != group[i]] if one_sided else \
-                near[(group[near] != group[i]) & (side[near] != side[i])]
-            if not len(near):
-                continue
-            differ = np.bitwise_count(bitmaps[near] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
-            near = near[(100 + percent) * differ <= (100 - percent) * (sizes[near] + sizes[i])]
-            while len(near):
-                j, near = near[0], near[1:]
-                both = np.concatenate([sets[i], sets[j]])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                if 100 * shared >= percent * (len(both) - shared):
-                    left.append(ids[i])
-                    right.append(ids[j])
-                    group[group == group[j]] = group[i]
-                    near = near[group[near] != group[i]]
-        if left:
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())],
-                                             ["a", "b"])
+
+        def linked(i, j):
+            both = np.concatenate([sets[i], sets[j]])
+            both.sort()
+            shared = int((both[1:] == both[:-1]).sum())
+            return 100 * shared >= percent * (len(both) - shared)
+
+        yield from _connect(table, np.array([len(s) for s in sets]), list(map(_parity_bitmap, sets)), percent, linked)
     return run
 
 
@@ -212,6 +232,11 @@ def _tiles(members: DataFrame) -> DataFrame:
     return placed.select("id", F.explode(tiles).alias("t")).select("id", "t.tile", "t.side")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(id, component) of all ends of the links (a, b)."""
+    return bipartite_components(links.select("a", F.explode(F.array("a", "b")).alias("id")), "a", "id")
+
+
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  n: int = 5, percent: int = 80) -> DataFrame:
     """Group texts linked by n-gram similarity; returns (id, n_shingles, component_id).
@@ -226,23 +251,27 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sets = docs.mapInArrow(_describe_sets(n), "id bigint, n_grams bigint, digest bigint, digest2 bigint") \
-        .checkpoint()
+    described = docs.mapInArrow(
+        _describe_sets(n), "id bigint, n_grams bigint, digest bigint, digest2 bigint, bitmap binary").checkpoint()
+    sets = described.drop("bitmap")
     unique = sets.where("n_grams > 0").groupBy("digest", "digest2", "n_grams").agg(F.min("id").alias("first"))
 
     # Sets that agree on a hash range with others; the smallest digest stands for the tile.
-    ranges = docs.select("text").mapInArrow(_emit_ranges(n, percent), "range_key bigint, digest bigint") \
-        .repartition("range_key")
-    shared = ranges.groupBy("range_key").agg(F.min("digest").alias("lead"), F.max("digest").alias("last")) \
-        .where("lead < last").select("range_key", "lead")
-    meets = ranges.join(shared.hint("shuffle_hash"), "range_key").select("lead", "digest").distinct()
-    cells = bipartite_components(meets, "lead", "digest").withColumnRenamed("component", "cell")
-
-    members = unique.join(cells, "digest").select(F.col("first").alias("id"), "cell", "n_grams").checkpoint()
+    # Sorting finds it with a single shuffle of the ranges, by far the largest table here.
+    ranges = docs.select("text").mapInArrow(_emit_ranges(n, percent), "range_key bigint, digest bigint")
+    lead = F.first("digest").over(
+        Window.partitionBy("range_key").orderBy("digest").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    meets = ranges.select("digest", lead.alias("cell")).where("cell < digest").distinct() \
+        .select("cell", F.explode(F.array("cell", "digest")).alias("digest")).distinct()
+    members = unique.join(meets, "digest").select(F.col("first").alias("id"), "cell", "n_grams").checkpoint()
+    tiles = _tiles(members).join(described.select("id", "n_grams", "bitmap"), "id")
+    possible = map_groups(tiles, "tile", _possible_links(percent), "a bigint, b bigint").distinct().checkpoint()
+
+    cells = _components(possible).withColumnRenamed("component", "cell")
+    members = cells.join(sets.select("id", "n_grams"), "id").checkpoint()
     tiles = _tiles(members).join(docs, "id").select("tile", "side", "id", "text")
-    links = map_groups(tiles, "tile", _links_in_tile(n, percent), "a bigint, b bigint").distinct().checkpoint()
-    ends = links.select("a", F.explode(F.array("a", "b")).alias("first"))
-    groups = bipartite_components(ends, "a", "first")
+    links = map_groups(tiles, "tile", _exact_links(n, percent), "a bigint, b bigint").distinct().checkpoint()
+    groups = _components(links).withColumnRenamed("id", "first")
 
     classes = unique.join(groups, "first", "left").select(
         "digest", "digest2", "n_grams", F.coalesce("component", "first").alias("component"))
