@@ -3,16 +3,17 @@
 A text is a sequence of words and one end mark.  Each token is emitted by a
 latent state, and states follow each other with learned probabilities.
 
-* *Counts.*  Word counts of all training texts are a distributed table.  The
-  ``vocabulary`` most frequent words have emission probabilities of their own
-  per state; that table has a fixed bound and travels to every task.  All
-  other words share one symbol per state, times the word's own share among
-  them, which is looked up with a join.  That share doesn't depend on the
-  state, so the likelihood stays exact.
+* *Counts.*  Word counts of all training texts are a distributed table.  Every
+  word with at least ``LEAST_COUNT`` counts has emission probabilities of its
+  own per state.  Those of the ``vocabulary`` most frequent words travel to
+  every task.  Those of all further words stay in a distributed table, and a
+  join brings each text the rows of its own words.  Rarer words share one symbol
+  per state, times the word's own share among them, which is looked up with a
+  join.  That share doesn't depend on the state, so the likelihood stays exact.
 * *Training.*  Starting values come from a bounded sample of training texts.
   Every Baum-Welch round then runs over all training texts: each task adds up
-  expected counts for its texts, Spark sums them by word, and the driver turns
-  one row per vocabulary word into new probabilities.
+  expected counts for its texts, and Spark sums them by word.  The driver only
+  turns the rows of the most frequent words into new probabilities.
 * *Scoring.*  The scaled forward recursion gives the exact probability of a
   text, summed over all state sequences.
 
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.words import hashed_words
-from orderlake.session import checkpoint_root
+from orderlake.session import checkpoint_root, shuffles_removed
 
 #: Tokens that are worked on at once; bounds a task's memory.
 CHUNK_TOKENS = 400_000
@@ -41,13 +42,18 @@ PRIOR_TOKENS = 50.0
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words by ascending hash, their counts, and totals of the training texts."""
+    """The most frequent words by ascending hash, their counts, and totals of the training texts.
+
+    ``joined_tokens`` and ``joined_types`` belong to the words whose emissions are joined to the texts.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     tokens: int
     types: int
     texts: int
+    joined_tokens: int
+    joined_types: int
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each word; words outside the table get the position after the last."""
@@ -65,10 +71,18 @@ class Vocabulary(NamedTuple):
     def end(self) -> int:
         return len(self.words) + 1
 
+    @property
+    def rest(self) -> int:
+        """Tokens of the words that share a symbol."""
+        return self.tokens - self.texts - int(self.counts.sum()) - self.joined_tokens
+
+    @property
+    def weight(self) -> int:
+        """Sum of all counts, each raised by one."""
+        return self.tokens + len(self.counts) + 2 + self.joined_types
+
     def shares(self) -> np.ndarray:
-        rest = self.tokens - self.texts - int(self.counts.sum())
-        counts = np.concatenate([self.counts, [rest, self.texts]]).astype(float) + 1
-        return counts / counts.sum()
+        return (np.concatenate([self.counts, [self.rest, self.texts]]).astype(float) + 1) / self.weight
 
 
 class Model(NamedTuple):
@@ -152,23 +166,31 @@ def expected_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray,
     return first, pairs * model.follow, emitted_by
 
 
-def _maximise(vocabulary: Vocabulary, first: np.ndarray, pairs: np.ndarray, emitted_by: np.ndarray) -> Model:
+def _maximise(vocabulary: Vocabulary, first: np.ndarray, pairs: np.ndarray, emitted_by: np.ndarray,
+              tokens: np.ndarray) -> Model:
+    """New probabilities; ``tokens`` counts all tokens of each state, those of joined words too."""
     emit = emitted_by + PRIOR_TOKENS * vocabulary.shares()[:, None]
     return Model((first + 1) / (first + 1).sum(), (pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True),
-                 emit / emit.sum(axis=0))
+                 emit / (tokens + PRIOR_TOKENS))
 
 
 def _first_guess(vocabulary: Vocabulary, texts: pa.Array, states: int, rounds: int, seed: int) -> Model:
-    """Baum-Welch on a bounded sample, from texts dealt to states at random."""
+    """Baum-Welch on a bounded sample, from texts dealt to states at random.
+
+    Here joined words still share the symbol of the rarer ones.
+    """
+    vocabulary = vocabulary._replace(joined_tokens=0, joined_types=0)
     rng = np.random.default_rng(seed)
     hashes, offsets = hashed_words(texts)
     symbols = vocabulary.symbols(hashes)
     chance = rng.integers(states, size=len(texts))
     emitted_by = np.zeros((len(vocabulary.words) + 2, states))
     np.add.at(emitted_by, (symbols, np.repeat(chance, np.diff(offsets))), 1)
-    model = _maximise(vocabulary, np.ones(states), np.eye(states) * 50 * states, emitted_by)
+    model = _maximise(vocabulary, np.ones(states), np.eye(states) * 50 * states, emitted_by,
+                      emitted_by.sum(axis=0))
     for _ in range(rounds if len(texts) else 0):
-        model = _maximise(vocabulary, *expected_counts(model, symbols, offsets, vocabulary.end))
+        first, pairs, emitted_by = expected_counts(model, symbols, offsets, vocabulary.end)
+        model = _maximise(vocabulary, first, pairs, emitted_by, emitted_by.sum(axis=0))
     return model
 
 
@@ -179,55 +201,145 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 100_000, states: int = 8,
-        rounds: int = 2, sample: int = 400, seed: int = 1) -> tuple[Vocabulary, Model]:
-    """Train on all rows of ``texts`` (id, text), whose word counts are ``counts`` (word, n).
+def _split(counts: DataFrame, n_texts: int, vocabulary: int) -> tuple[Vocabulary, DataFrame]:
+    """The most frequent words, and the table (word, n) of all further words with LEAST_COUNT counts."""
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    joined = counts.where(F.col("n") >= LEAST_COUNT)
+    top = joined.orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
+    if len(top):
+        n, word = top.column("n")[-1].as_py(), top.column("word")[-1].as_py()
+        joined = joined.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
+    further = joined.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    words = top.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return Vocabulary(words[order], top.column("n").to_numpy()[order], total["n"] + n_texts,
+                      total["v"] + (n_texts > 0), n_texts, further["n"], further["v"]), joined
+
+
+def _outside(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> DataFrame:
+    """What each text has besides the most frequent words, as far as it has such words.
+
+    ``joined`` lists its distinct words with joined emissions.  ``logs`` sums log10(n + 1) over
+    all its tokens outside the vocabulary, ``rare_logs`` over the ``rare`` ones that share a
+    symbol; ``unknown`` counts tokens that the training texts don't have.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def find(batches):
+        known = shared.value
+        for batch in batches:
+            hashes, offsets = hashed_words(batch.column(1))
+            outside = known.symbols(hashes) == known.other
+            before = np.concatenate([[0], np.cumsum(outside)])[offsets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(
+                    pa.array(before, pa.int32()), pa.array(hashes[outside].view(np.int64)))], ["id", "words"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    words = docs.select("id", "text").mapInArrow(find, f"id {id_type}, words array<bigint>")
+    n = F.coalesce("n", F.lit(0))
+    rare = n < LEAST_COUNT
+    return words.select("id", F.explode("words").alias("word")).join(counts, "word", "left").groupBy("id").agg(
+        F.collect_set(F.when(~rare, F.col("word"))).alias("joined"),
+        F.sum(F.when(n == 0, 1).otherwise(0)).alias("unknown"),
+        F.sum(F.log10(n + 1)).alias("logs"),
+        F.sum(F.when(rare, F.log10(n + 1)).otherwise(0)).alias("rare_logs"),
+        F.sum(F.when(rare, 1).otherwise(0)).alias("rare")).checkpoint()
+
+
+def _with_emissions(texts: DataFrame, outside: DataFrame, emissions: DataFrame | None) -> DataFrame:
+    """Add ``own``: the rows of ``emissions`` (word, s0, s1, ...) for the joined words of each text.
+
+    Without ``emissions`` the rows only have the words.
+    """
+    if emissions is None:
+        own = F.transform("joined", lambda word: F.struct(word.alias("word"))).alias("own")
+        return texts.join(outside.select("id", own), "id", "left")
+    own = outside.select("id", F.explode("joined").alias("word")).join(emissions, "word") \
+        .groupBy("id").agg(F.collect_list(F.struct(*emissions.columns)).alias("own"))
+    return texts.join(own, "id", "left")
+
+
+def _widened(known: Vocabulary, model: Model, hashes: np.ndarray,
+             own: pa.Array) -> tuple[np.ndarray, Model, np.ndarray]:
+    """Symbols of a batch's words, the model with further rows for its joined words, and those words.
+
+    Joined words without emissions are as likely in each state as the shared symbol, up to a
+    factor that expected counts don't depend on.
+    """
+    words, *emit = [column.to_numpy(zero_copy_only=False) for column in own.flatten().flatten()]
+    words, at = np.unique(words.view(np.uint64), return_index=True)
+    symbols = known.symbols(hashes)
+    if len(words):
+        outside = np.flatnonzero(symbols == known.other)
+        place = np.minimum(np.searchsorted(words, hashes[outside]), len(words) - 1)
+        found = words[place] == hashes[outside]
+        symbols[outside[found]] = known.end + 1 + place[found]
+        further = np.column_stack([e[at] for e in emit]) if emit else np.tile(model.emit[known.other], (len(words), 1))
+        model = model._replace(emit=np.vstack([model.emit, further]))
+    return symbols, model, words
+
+
+def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFrame, states: int = 8,
+        rounds: int = 2, sample: int = 400, seed: int = 1) -> tuple[Model, DataFrame]:
+    """Train on all rows of ``texts`` (id, text); returns the model and the emissions of joined words.
 
     ``sample`` is the number of texts, the first by hashed id, that give the
     starting values; ``rounds`` Baum-Welch rounds over all texts follow.
     """
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    n_texts = texts.count()
-    top = counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
-    words = top.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    known = Vocabulary(words[order], top.column("n").to_numpy()[order], total["n"] + n_texts,
-                       total["v"] + (n_texts > 0), n_texts)
     some = texts.orderBy(F.xxhash64("id"), "id").limit(sample).select("text").toArrow()
     model = _first_guess(known, some.column(0).combine_chunks(), states, 20, seed)
+    names = [f"s{k}" for k in range(states)]
 
-    for _ in range(rounds if n_texts else 0):
+    # Until now one symbol stood for joined and rarer words; each gets its part of it.
+    together = known.rest + 1 + known.joined_tokens + known.joined_types
+    emissions = joined.select("word", *[
+        ((F.col("n") + 1) * float(model.emit[known.other, k] / together)).alias(name) for k, name in enumerate(names)])
+    model.emit[known.other] *= (known.rest + 1) / together
+
+    for turn in range(rounds if known.texts else 0):
         current = texts.sparkSession.sparkContext.broadcast((known, model))
 
         def count(batches, current=current):
             known, model = current.value
+
+            def rows(is_joined, keys, values):
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), is_joined)), pa.array(keys),
+                     *[pa.array(values[:, k]) for k in range(values.shape[1])]], ["joined", "key", *names])
+
             sums = None
             for batch in batches:
                 hashes, offsets = hashed_words(batch.column(0))
-                new = expected_counts(model, known.symbols(hashes), offsets, known.end)
-                sums = new if sums is None else [a + b for a, b in zip(sums, new)]
-            if sums is not None:
-                first, pairs, emitted_by = sums
+                symbols, wide, words = _widened(known, model, hashes, batch.column(1))
+                first, pairs, emitted_by = expected_counts(wide, symbols, offsets, known.end)
+                yield rows(True, words.view(np.int64), emitted_by[len(model.emit):])
                 # State counts go in rows of their own, numbered below the symbols.
-                rows = np.vstack([first, pairs, emitted_by])
-                used = np.flatnonzero(rows.sum(axis=1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used), *[pa.array(rows[used, k]) for k in range(rows.shape[1])]],
-                    ["row", *[f"s{k}" for k in range(rows.shape[1])]])
-
-        schema = "row bigint, " + ", ".join(f"s{k} double" for k in range(states))
-        sums = texts.select("text").mapInArrow(count, schema).groupBy("row") \
-            .agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toArrow()
-        rows = np.zeros((1 + states + len(model.emit), states))
-        rows[sums.column("row").to_numpy()] = np.column_stack(
-            [sums.column(f"s{k}").to_numpy() for k in range(states)])
-        model = _maximise(known, rows[0], rows[1:1 + states], rows[1 + states:])
+                new = np.vstack([first, emitted_by.sum(axis=0), pairs, emitted_by[:len(model.emit)]])
+                sums = new if sums is None else sums + new
+            if sums is not None:
+                used = np.flatnonzero(sums.sum(axis=1))
+                yield rows(False, used, sums[used])
+
+        schema = "joined boolean, key bigint, " + ", ".join(f"{name} double" for name in names)
+        with_own = _with_emissions(texts, outside, emissions if turn else None)
+        sums = with_own.select("text", "own").mapInArrow(count, schema) \
+            .groupBy("joined", "key").agg(*[F.sum(name).alias(name) for name in names]).checkpoint()
+        top = sums.where(~F.col("joined")).toArrow()
+        rows = np.zeros((2 + states + len(model.emit), states))
+        rows[top.column("key").to_numpy()] = np.column_stack([top.column(name).to_numpy() for name in names])
+        first, tokens, pairs, emitted_by = rows[0], rows[1], rows[2:2 + states], rows[2 + states:]
+        model = _maximise(known, first, pairs, emitted_by, tokens)
+        # The state shares of a token add up to one, so those of a word add up to its count.
+        prior = (sum(F.col(name) for name in names) + 1) * (PRIOR_TOKENS / known.weight)
+        emissions = sums.where("joined").select(F.col("key").alias("word"), *[
+            ((F.col(name) + prior) / float(tokens[k] + PRIOR_TOKENS)).alias(name) for k, name in enumerate(names)])
         current.unpersist()
-    return known, model
+    return model, emissions
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                **settings) -> DataFrame:
+                vocabulary: int = 100_000, **settings) -> DataFrame:
     """Score every text with a model trained on the rows where ``held_out`` is false.
 
     Returns (id, held_out, n_tokens, n_known, train_tokens, base_score, score).
@@ -236,16 +348,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts tokens that occur in the training texts.  A null text is empty: its
     only token is the end mark.  Ids must be unique and non-null; other columns
     are ignored, an empty input gives an empty result, and without training
-    texts every word is unknown.  ``settings`` go to :func:`fit`.
+    texts every word is unknown.  ``vocabulary`` is the number of words whose
+    emissions travel to every task instead of being joined; it changes the
+    starting values, not which words have emissions.  ``settings`` go to :func:`fit`.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        held_out.alias("held_out"))
     training = docs.where(~F.col("held_out")).select("id", "text")
-    counts = training.select("text").mapInArrow(_count_words, "word bigint, n bigint") \
-        .groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    known, model = fit(training, counts, **settings)
+    with shuffles_removed(spark):
+        counts = training.select("text").mapInArrow(_count_words, "word bigint, n bigint") \
+            .groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+        known, joined = _split(counts, training.count(), vocabulary)
+        outside = _outside(docs, counts, known)
+        model, emissions = fit(training, known, joined, outside, **settings)
     shared = spark.sparkContext.broadcast((known, model))
 
     def score(batches):
@@ -253,39 +370,30 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         logs = np.log10(np.concatenate([known.counts, [0, known.texts]]) + 1.0)
         for batch in batches:
             hashes, offsets = hashed_words(batch.column(1))
-            symbols = known.symbols(hashes)
-            base = np.concatenate([[0], np.cumsum(logs[symbols])])
-            rare = symbols == known.other
-            before = np.concatenate([[0], np.cumsum(rare)])[offsets]
+            base = np.concatenate([[0], np.cumsum(logs[known.symbols(hashes)])])
+            symbols, wide, _ = _widened(known, model, hashes, batch.column(3))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array(np.diff(offsets) + 1),
                 pa.array(base[offsets[1:]] - base[offsets[:-1]] + logs[known.end]),
-                pa.array(log10_likelihoods(model, symbols, offsets, known.end)),
-                pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                ["id", "held_out", "n_tokens", "base", "score", "rare"])
+                pa.array(log10_likelihoods(wide, symbols, offsets, known.end))],
+                ["id", "held_out", "n_tokens", "base", "score"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    scored = docs.select("id", "text", "held_out").mapInArrow(
-        score, f"id {id_type}, held_out boolean, n_tokens bigint, base double, score double, rare array<bigint>"
-    ).checkpoint()
-
-    # Words outside the vocabulary: their counts come from the distributed table.
-    rest = known.tokens - known.texts - int(known.counts.sum())
-    rest_types = known.types - len(known.words) - (known.texts > 0)
-    rare = scored.select("id", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("id").agg(
-        F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("unknown"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs"),
-        F.count(F.lit(1)).alias("words"))
+    scored = _with_emissions(docs, outside, emissions).select("id", "text", "held_out", "own").mapInArrow(
+        score, f"id {id_type}, held_out boolean, n_tokens bigint, base double, score double")
+
+    # Words that share a symbol: their counts come from the distributed table.
+    rest_types = known.types - len(known.words) - known.joined_types - (known.texts > 0)
     nothing = F.lit(0)
     end_known = 1 if known.texts else 0
-    return scored.join(rare, "id", "left").select(
+    return scored.join(outside.drop("joined"), "id", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_tokens") - (1 - end_known) - F.coalesce("unknown", nothing)).alias("n_known"),
         F.lit(known.tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("logs", nothing)
          - F.col("n_tokens") * float(np.log10(known.tokens + known.types + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("logs", nothing)
-         - F.coalesce("words", nothing) * float(np.log10(rest + rest_types + 1))).alias("score"))
+        (F.col("score") + F.coalesce("rare_logs", nothing)
+         - F.coalesce("rare", nothing) * float(np.log10(known.rest + rest_types + 1))).alias("score"))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

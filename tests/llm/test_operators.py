@@ -63,6 +63,19 @@ def test_model_scores_odd_rows(docs):
     assert len(rows) == docs.count() and all(r.score < 0 and r.base_score < 0 and r.n_tokens >= 1 for r in rows)
 
 
+def test_model_learns_words_beyond_the_most_frequent(spark):
+    # Made-up texts in two languages; only the ten most frequent words are outside the join.
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(40)}" for _ in range(30))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+
+    def total(vocabulary):
+        scored = hidden_markov.score_texts(docs, F.col("doc_id") % 7 == 0, vocabulary=vocabulary, states=2, rounds=6)
+        return scored.where("held_out").agg(F.sum("score")).first()[0]
+
+    assert total(10) == pytest.approx(total(1000), rel=0.01)
+
+
 def test_encoding_and_counts_equal_the_library(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
