@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from orderlake.llm.licence_texts import TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+")
-_NOTICE = re.compile(r"^\W*(?:copyright\b|©|\(c\)).*$", re.IGNORECASE | re.MULTILINE)
+#: Sign or word, years and holder.  A licence statement may follow on the same line.
+_NOTICE = re.compile(r"^\W*(?:copyright\b|©|\(c\))[^.\n]*", re.IGNORECASE | re.MULTILINE)
 
 
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words of a normalised text: no case, signs or copyright lines."""
+    """Pairs of neighbouring words of a normalised text: no case, signs or copyright notices."""
     words = _WORD.findall(_NOTICE.sub(" ", text).lower())
     return frozenset(zip(words, words[1:]))
 

@@ -129,6 +129,13 @@ def test_licences(spark):
         [None, "MIT", "CC-BY-4.0", None]
 
 
+def test_licences_behind_copyright_notices(spark):
+    texts = ["Copyright 2024 Example. All rights reserved.", "(c) 2024 Example. Licensed under CC BY 4.0."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.licence for r in licence_scan.scan_licences(rows).orderBy("doc_id").collect()] == \
+        ["proprietary", "CC-BY-4.0"]
+
+
 def test_embedding_groups(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [0.0, 0.0], 1), (4, None, 1), (5, [1.0, None], 1),
             (6, [1.0, 0.0], None), (7, [1.0, 0.0], 1), (8, [1.0, 0.0], 2)]
