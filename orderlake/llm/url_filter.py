@@ -10,6 +10,7 @@ soft terms, block the address.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -34,7 +35,7 @@ SOFT_TERMS = (
     "ad", "ads", "adult", "banner", "bet", "bets", "betting", "bonus", "cams", "cheap", "clicks", "coupon", "crack",
     "dating", "download", "escort", "farm", "free", "gambling", "hot", "jackpot", "keygen", "loan", "loans", "lottery",
     "lucky", "naked", "nude", "pharmacy", "poker", "popup", "prize", "replica", "sex", "sexy", "slots", "torrent",
-    "track", "tracker", "tracking", "win", "winner", "x",
+    "track", "tracker", "tracking", "win", "winner",
 )
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,7 +51,7 @@ def _hit_counter(strict: Sequence[str], soft: Sequence[str]):
         automaton.make_automaton()
         rows = []
         for url in urls:
-            url, found = (url or "").lower(), set()
+            url, found = unquote(url or "").lower(), set()
             for end, (term, is_strict) in automaton.iter(url):
                 start = end - len(term)
                 if not (start >= 0 and url[start].isalnum() or end + 1 < len(url) and url[end + 1].isalnum()):
@@ -68,18 +69,20 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     ``rule`` is the longest rule that fits, written as host and path, else null.
     ``verdict`` is ``allow`` or ``block``: the rule's, else ``block`` for at least
-    one strict term or ``soft_limit`` distinct soft terms.  Only the address
-    before the query string and fragment is searched.  A null address, or one
-    without ``://``, has an empty host and path, fits no rule and is allowed.
+    one strict term or ``soft_limit`` distinct soft terms.  The whole address is
+    searched, with its query string and fragment, after ``%20`` and the like are
+    decoded.  An address without ``://`` has an empty host and path and fits no
+    rule, but is searched too.  A null address is allowed.
     Rules are tested one by one, so this suits a list of hundreds, not millions.
     Repeated rows give repeated results, other columns are ignored, and an empty
     table gives an empty result.
     """
     rest = F.regexp_extract(F.col(url_col), r"(?s)^.*?://([^?#]*)", 1)
-    parts = pages.select(F.col(id_col).alias("_id"), F.coalesce(rest, F.lit("")).alias("_rest"))
+    parts = pages.select(F.col(id_col).alias("_id"), F.coalesce(rest, F.lit("")).alias("_rest"),
+                         F.col(url_col).alias("_url"))
     host = F.substring_index("_rest", "/", 1)
     parts = parts.select("_id", F.translate(host, _UPPER, _LOWER).alias("host"),
-                         F.substr("_rest", F.length(host) + 1).alias("path"), "_rest")
+                         F.substr("_rest", F.length(host) + 1).alias("path"), "_url")
 
     def fits(rule):
         own = F.col("host") == rule[0]
@@ -88,7 +91,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     longest_first = sorted(rules, key=lambda r: -len(r[0] + r[1]))
     rule = F.coalesce(*[F.when(fits(r), F.lit(r[0] + r[1])) for r in longest_first], F.lit(None).cast("string"))
     decided = F.coalesce(*[F.when(fits(r), F.lit(r[2])) for r in longest_first], F.lit(None).cast("string"))
-    hits = _hit_counter(tuple(strict), tuple(soft))(F.col("_rest"))
+    hits = _hit_counter(tuple(strict), tuple(soft))(F.col("_url"))
     judged = parts.select("_id", "host", "path", rule.alias("rule"), decided.alias("_decided"), hits.alias("_hits"))
     unwanted = (F.col("_hits.strict_hits") > 0) | (F.col("_hits.soft_hits") >= soft_limit)
     return judged.select(

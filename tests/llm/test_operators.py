@@ -95,6 +95,14 @@ def test_addresses(spark):
                    (None, "block"), ("example.net/en/", "allow"), ("net/", "block")]
 
 
+def test_addresses_are_searched_whole(spark):
+    urls = ["http://a.org/search?q=casino+porn", "http://a.org/?q=big%20porn", "http://a.org/#free-bets", "a.org/casino",
+            "http://free.org/1?page=2&ref=x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = [r.verdict for r in url_filter.judge_urls(pages).orderBy("page_id").collect()]
+    assert got == ["block", "block", "block", "block", "allow"]
+
+
 def test_quality_rules(spark):
     prose = " ".join(f"word{i}" for i in range(60)) + "."
     menu = " | ".join(f"link{i}" for i in range(80))
