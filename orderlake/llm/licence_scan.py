@@ -4,13 +4,19 @@ Lines, blocks of lines without a blank line between them, and the whole text are
 normalised and compared with licence templates by the Dice coefficient of their word
 bigrams.  Two sets can't be more alike than their sizes allow.  A passage is therefore
 only compared with templates of a similar length, and most passages with none.
+
+A statement can also stand inside a sentence, or a licence of several paragraphs inside a
+longer text.  Windows of each template's length therefore slide over all words of the text.
+Only windows with enough of the template's bigrams to reach the threshold are compared.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +35,10 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
+def dice(one: frozenset, other: frozenset) -> float:
+    return 2 * len(one & other) / (len(one) + len(other))
+
+
 class Matcher:
     """Compares passages with all templates whose size permits a match."""
 
@@ -42,6 +52,13 @@ class Matcher:
         self._shortest = self._sizes[0] / self._ratio
         # A bigram takes at least four characters, two of them single-letter words.
         self._least_characters = 2 * self._shortest
+        # Per template: its bigrams, name, words, and the fewest places of its bigrams in a match.
+        self._windows = [(bigrams(text), name, len(_WORD.findall(text)), ceil(len(bigrams(text)) / self._ratio - 1e-9))
+                         for name, texts in templates.items() for text in texts if bigrams(text)]
+        self._having = defaultdict(list)
+        for number, (own, *_) in enumerate(self._windows):
+            for pair in own:
+                self._having[pair].append(number)
 
     def best(self, passage: str) -> tuple[float, str] | None:
         if len(passage) < self._least_characters:
@@ -52,11 +69,37 @@ class Matcher:
         own = bigrams(passage)
         first = bisect_left(self._sizes, len(own) / self._ratio - 1e-9)
         last = bisect_right(self._sizes, len(own) * self._ratio + 1e-9)
-        found = [(2 * len(own & other) / (len(own) + len(other)), name)
-                 for other, name in self._templates[first:last]]
+        found = [(dice(own, other), name) for other, name in self._templates[first:last]]
         found = [f for f in found if f[0] >= self._threshold]
         return max(found, key=lambda f: (f[0], f[1])) if found else None
 
+    def inside(self, text: str) -> Iterator[tuple[float, str]]:
+        """Matches among all windows of each template's length; of overlapping ones only the closest."""
+        words = _WORD.findall(text.lower())
+        having = self._having
+        places = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:])):
+            if pair in having:
+                for number in having[pair]:
+                    places[number].append(at)
+        found = []
+        for number, at in places.items():
+            own, name, length, least = self._windows[number]
+            # A window that starts at one of the bigrams has no fewer of them than one before it.
+            for first, enough in zip(at, at[least - 1:]):
+                if enough - first < length - 1:
+                    window = words[first:first + length]
+                    score = dice(own, frozenset(zip(window, window[1:])))
+                    if score >= self._threshold:
+                        last = at[bisect_left(at, first + length - 1) - 1] + 1
+                        found.append((score, length, name, first, last))
+        taken = []
+        for score, _, name, first, last in sorted(found, reverse=True):
+            k = bisect_left(taken, (first, last))
+            if (k == 0 or taken[k - 1][1] < first) and (k == len(taken) or taken[k][0] > last):
+                taken.insert(k, (first, last))
+                yield score, name
+
 
 def passages(text: str):
     """The lines of a text, its blocks of several lines, and the whole."""
@@ -87,6 +130,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             names, scores, lists = [], [], []
             for text in batch.column(1).to_pylist():
                 found = [m for m in map(matcher.best, passages(text or "")) if m]
+                found.extend(matcher.inside(text or ""))
                 score, name = max(found, default=(None, None))
                 names.append(name)
                 scores.append(score)

@@ -144,6 +144,17 @@ def test_licences_behind_copyright_notices(spark):
         ["proprietary", "CC-BY-4.0"]
 
 
+def test_licences_inside_longer_texts(spark):
+    mit = licence_scan.TEMPLATES["MIT"][-1].replace("conditions: The", "conditions:\n\nThe") \
+        .replace("Software. THE", "Software.\n\nTHE")
+    prose = " ".join(f"word{i}" for i in range(500))
+    texts = ["This page is released under the MIT License.", f"{prose}\n\n{mit}\n\n{prose}", prose,
+             "Note: this work is licensed under the GNU General Public License, version 3. All rights reserved."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.licences for r in licence_scan.scan_licences(rows).orderBy("doc_id").collect()] == \
+        [["MIT"], ["MIT"], [], ["GPL-3.0", "proprietary"]]
+
+
 def test_embedding_groups(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [0.0, 0.0], 1), (4, None, 1), (5, [1.0, None], 1),
             (6, [1.0, 0.0], None), (7, [1.0, 0.0], 1), (8, [1.0, 0.0], 2)]
