@@ -45,6 +45,13 @@ BLOCK_NGRAMS = 2_000_000
 BLOCK_SETS = 4_096
 
 
+def _filled_ranges(n_grams: int, ranges: int) -> float:
+    """Hash ranges that nearly every set of ``n_grams`` fills: the mean less three deviations."""
+    empty, both_empty = (1 - 1 / ranges) ** n_grams, (1 - 2 / ranges) ** n_grams
+    variance = ranges * empty + ranges * (ranges - 1) * both_empty - (ranges * empty) ** 2
+    return ranges * (1 - empty) - 3 * math.sqrt(max(0.0, variance))
+
+
 def _bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
     """(first size, hash ranges, spare ranges) per band, up to the one with size ``largest``.
 
@@ -56,8 +63,11 @@ def _bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
     while first <= largest:
         following = max(first + 1, math.ceil(first * BAND_GROWTH))
         differ = math.floor((following - 1) * ratio + 1e-9)
-        spare = 1 + differ // 16
-        out.append((first, differ + 1 + spare, spare))
+        # With enough ranges even the smallest sets fill more of them than can differ.
+        ranges = differ + 2
+        while _filled_ranges(first, ranges) < differ + 1 and ranges < 4 * following:
+            ranges += 1 + ranges // 64
+        out.append((first, ranges, ranges - differ - 1))
         first = following
     return out
 

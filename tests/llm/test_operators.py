@@ -35,19 +35,20 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, id string").cache()
 
 
-def test_similarity_groups_equal_brute_force(docs):
+@pytest.mark.parametrize(("n", "percent"), [(5, 80), (4, 85), (3, 60)])
+def test_similarity_groups_equal_brute_force(docs, n, percent):
     def grams(text):
         words = (text or "").lower().split()
-        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
     sets = [(r.doc_id, grams(r.text)) for r in docs.orderBy("doc_id").collect()]
     group = {i: i for i, _ in sets}
     for i, a in sets:
         for j, b in sets:
-            if i < j and a and 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+            if i < j and a and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_groups(docs, n=n, percent=percent).collect()}
     assert got == {i: (len(s), group[i]) for i, s in sets}
     assert len(set(group.values())) < len(group) - 20
 
