@@ -71,6 +71,7 @@ class MergeAutomaton:
         for label, number in self._arcs.items():
             self._reader.add_word(label.decode("latin-1"), number)
         self._reader.make_automaton()
+        self._longest = max(map(len, self._arcs))
         self._table: dict[tuple[int, int], bool] = {}
 
     def _add_gadget(self, rule: int, a: int, b: int, c: int) -> None:
@@ -134,7 +135,7 @@ class MergeAutomaton:
                 at += lengths[token]
                 if at == len(text):
                     return path
-                token = next(self._reader.iter_long(text, at))[1]
+                token = next(self._reader.iter_long(text[at:at + self._longest]))[1]
 
 
 @lru_cache(maxsize=2)

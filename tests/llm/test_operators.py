@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -87,6 +88,17 @@ def test_encoding_and_counts_equal_the_library(docs):
         {i: len(ids) for i, ids in want.items()}
 
 
+def test_long_words_are_encoded_in_linear_time(spark):
+    # A made-up data string without any blank.
+    rng = random.Random(6)
+    text = "x " + "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(1_000_000))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    start = time.monotonic()
+    row = bpe_automaton.encode_texts(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert time.monotonic() - start < 60
+    assert row.ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_addresses(spark):
     urls = [None, "no scheme", "http://A.org/fr/x?casino", "http://free-bets.org/", "http://freedom.org/casinova",
             "https://casino.org/a", "http://x.example.net/en/1", "http://x.net/1"]
