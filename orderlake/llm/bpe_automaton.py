@@ -39,6 +39,8 @@ from orderlake.llm import pretokens
 _NEVER = 1 << 60
 #: Texts that are held as Python objects at once.
 _TEXTS = 1_000
+#: Bytes of encoded parts that a task remembers, and those that each takes besides its characters.
+_REMEMBERED_BYTES, _PART_BYTES = 64 << 20, 200
 
 
 def _byte_letters() -> dict[str, int]:
@@ -162,7 +164,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches):
         tokenizer, automaton, added, known = _compiled(spec.value)
-        splitter = pretokens.Splitter(tokenizer)
+        splitter, remembered = pretokens.Splitter(tokenizer), sum(_PART_BYTES + 5 * len(part) for part in known)
 
         def encode(text: str) -> bytes:
             ids = [[added[word]] if word in added else automaton.encode(word.encode())
@@ -178,10 +180,12 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     for part in parts:
                         if part not in known:
                             known[part] = encode(" " + part)
+                            remembered += _PART_BYTES + 5 * len(part)
                     own = map(known.__getitem__, parts)
                 encoded.append(encode(first) + b"".join(own))
-                if len(known) > pretokens.REMEMBERED:
+                if remembered > _REMEMBERED_BYTES:
                     known.clear()
+                    remembered = 0
             offsets = np.cumsum([0, *map(len, encoded)]) // 4
             ids = np.frombuffer(b"".join(encoded), np.int32)
             yield pa.RecordBatch.from_arrays(
