@@ -7,14 +7,15 @@
 * gold: the three dimensions and the order-line fact.
 
 Every table is addressed ``<root>/<layer>/<table>`` and replaced on each run,
-so a rerun over the same input gives the same tables.  Each layer is built
-only from the one before, so recovery from a failed run is a rerun.
+so a rerun over the same input gives the same tables.  The tables of a layer change
+together once all are written: a failed run leaves the layer as it was, and readers
+never see half of a refresh.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.timestamps import normalize_timestamp
-from orderlake.plans.star import build_dm_customers, build_dm_geolocation, build_dm_products, build_ft_orders
+from orderlake.plans.star import (
+    build_dm_customers, build_dm_geolocation, build_dm_products, build_dm_products_english, build_ft_orders,
+)
 from orderlake.sources.csv import read_csv
-from orderlake.sources.parquet import read_table, write_table
-from orderlake.tables import CUSTOMERS, GEOLOCATION, ITEMS, LAKE_TABLES, ORDERS, PRODUCTS, PURCHASE_TS
+from orderlake.sources.parquet import current_version, publish, read_table, read_version, write_part, write_table
+from orderlake.tables import CATEGORY_NAMES, CUSTOMERS, GEOLOCATION, ITEMS, LAKE_TABLES, ORDERS, PRODUCTS, PURCHASE_TS
 
 STAMP = "Ingestion_timestamp"
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -49,9 +52,23 @@ def run_concurrently(tasks: Mapping[str, Callable[[], object]]) -> None:
         raise errors[0]
 
 
-def write_tables(plans: Mapping[str, DataFrame], root: str, layer: str) -> None:
-    """Write independent tables of one layer as concurrent Spark jobs."""
-    run_concurrently({name: partial(write_table, df, root, layer, name) for name, df in plans.items()})
+def write_parts(plans: Mapping[str, DataFrame], root: str, layer: str) -> dict[str, str]:
+    """Write rows for several tables of a layer as concurrent Spark jobs, without publishing them.
+
+    Returns the new folder of each table, named ``<layer>/<table>``.
+    """
+    parts = {}
+
+    def write(name: str) -> None:
+        parts[f"{layer}/{name}"] = write_part(plans[name], root, layer, name)
+
+    run_concurrently({name: partial(write, name) for name in plans})
+    return parts
+
+
+def write_tables(spark: SparkSession, plans: Mapping[str, DataFrame], root: str, layer: str) -> None:
+    """Replace tables of one layer, all at once."""
+    publish(spark, root, {table: [part] for table, part in write_parts(plans, root, layer).items()})
 
 
 def stamp(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
@@ -61,29 +78,32 @@ def stamp(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
 
 
 def run_bronze(spark: SparkSession, sources: Mapping[str, str], root: str,
-               at: dt.datetime | None = None) -> DataFrame:
-    """Land each CSV export of ``sources`` (table name -> path) under ``root/bronze``.
+               at: dt.datetime | None = None, names: Sequence[str] = LAKE_TABLES) -> DataFrame:
+    """Land the CSV exports of ``names`` under ``root/bronze``; ``sources`` has their paths.
 
     Every table of one run carries the same stamp.  Returns one row per
     landed table read back: table_name, n_rows, n_columns, stamp.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    missing = [name for name in LAKE_TABLES if name not in sources]
+    missing = [name for name in names if name not in sources]
     if missing:
         raise ValueError(f"no source for {', '.join(missing)}")
 
-    def land(name: str) -> None:
-        write_table(stamp(read_csv(spark, sources[name]), at), root, BRONZE, name)
+    landed = {}
 
-    run_concurrently({name: partial(land, name) for name in LAKE_TABLES})
-    return layer_summary(spark, root, BRONZE, LAKE_TABLES, with_stamp=True)
+    def open_export(name: str) -> None:
+        landed[name] = stamp(read_csv(spark, sources[name]), at)
+
+    run_concurrently({name: partial(open_export, name) for name in names})  # each reads its file for the types
+    write_tables(spark, landed, root, BRONZE)
+    return layer_summary(spark, root, BRONZE, names, with_stamp=True)
 
 
 def layer_summary(spark: SparkSession, root: str, layer: str, names, with_stamp: bool = False) -> DataFrame:
     """Row counts of written tables, read back; one aggregate job per table, unioned."""
-    frames = []
+    frames, version = [], current_version(spark, root)
     for name in names:
-        df = read_table(spark, root, layer, name)
+        df = read_version(spark, root, version, layer, name)
         aggs = [F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
                 F.lit(len(df.columns)).cast(T.IntegerType()).alias("n_columns")]
         if with_stamp:
@@ -95,25 +115,30 @@ def layer_summary(spark: SparkSession, root: str, layer: str, names, with_stamp:
     return out
 
 
-def run_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Copy bronze to silver, parsing the orders' purchase time zone-free.
+def refine(name: str, landed: DataFrame) -> DataFrame:
+    """A bronze table as it goes to silver: orders get a zone-free purchase time, others stay."""
+    return normalize_timestamp(landed, PURCHASE_TS) if name == ORDERS else landed
+
 
-    All times are read before any table is replaced, so a malformed time stops
-    the run and leaves the old silver tables as they were.
-    Returns the silver orders read back.
+def refine_tables(spark: SparkSession, root: str, names: Sequence[str] = LAKE_TABLES) -> None:
+    """Copy bronze tables to silver.
+
+    A malformed time stops the run and leaves the old silver tables as they were.
     """
-    plans = {name: read_table(spark, root, BRONZE, name) for name in LAKE_TABLES}
-    orders = normalize_timestamp(plans.pop(ORDERS), PURCHASE_TS)
-    orders.agg(F.count(PURCHASE_TS)).first()
-    write_table(orders, root, SILVER, ORDERS)
-    write_tables(plans, root, SILVER)
+    version = current_version(spark, root)
+    write_tables(spark, {name: refine(name, read_version(spark, root, version, BRONZE, name)) for name in names},
+                 root, SILVER)
+
+
+def run_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Refine all bronze tables.  Returns the silver orders read back."""
+    refine_tables(spark, root)
     return read_table(spark, root, SILVER, ORDERS).select(
         "order_id", "customer_id", "order_status", PURCHASE_TS)
 
 
-def gold_plans(spark: SparkSession, root: str, source_layer: str = SILVER) -> dict[str, DataFrame]:
-    """Resolve all four gold plans; a missing input or column raises here, before any write."""
-    t = {name: read_table(spark, root, source_layer, name) for name in LAKE_TABLES}
+def star_plans(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four gold tables over the given raw or silver tables."""
     return {
         "dm_customers": build_dm_customers(t[CUSTOMERS]),
         "dm_products": build_dm_products(t[PRODUCTS]),
@@ -122,13 +147,27 @@ def gold_plans(spark: SparkSession, root: str, source_layer: str = SILVER) -> di
     }
 
 
+def gold_plans(spark: SparkSession, root: str, source_layer: str = SILVER) -> dict[str, DataFrame]:
+    """Resolve all four gold plans; a missing input or column raises here, before any write."""
+    version = current_version(spark, root)
+    return star_plans({name: read_version(spark, root, version, source_layer, name) for name in LAKE_TABLES})
+
+
 def run_gold(spark: SparkSession, root: str, source_layer: str = SILVER) -> DataFrame:
     """Build and write the star schema.  Returns table_name and n_rows read back."""
     plans = gold_plans(spark, root, source_layer)
-    write_tables(plans, root, GOLD)
+    write_tables(spark, plans, root, GOLD)
     return layer_summary(spark, root, GOLD, GOLD_TABLES).select("table_name", "n_rows")
 
 
+def run_products_english(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold ``dm_products_english`` from the silver products and category names.  Returns it read back."""
+    version = current_version(spark, root)
+    products, names = (read_version(spark, root, version, SILVER, name) for name in (PRODUCTS, CATEGORY_NAMES))
+    write_table(build_dm_products_english(products, names), root, GOLD, "dm_products_english")
+    return read_table(spark, root, GOLD, "dm_products_english")
+
+
 def run_all(spark: SparkSession, sources: Mapping[str, str], root: str,
             at: dt.datetime | None = None) -> DataFrame:
     """Landing, refining and modelling in order; a failing step stops the run.

@@ -28,6 +28,17 @@ def build_dm_products(products: DataFrame) -> DataFrame:
     return distinct_rows(products, PRODUCT_COLUMNS)
 
 
+def build_dm_products_english(products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Product dimension with the English category name, null where the lookup has none.
+
+    The category is trimmed and lower-cased for the lookup only.
+    """
+    products = build_dm_products(products)
+    names = category_names.groupBy(F.col("product_category_name").alias("_name")).agg(
+        F.min("product_category_name_english").alias("product_category_name_english"))
+    return products.join(names, F.lower(F.trim("product_category_name")) == names["_name"], "left").drop("_name")
+
+
 def build_dm_geolocation(geolocation: DataFrame) -> DataFrame:
     return distinct_rows(geolocation, GEOLOCATION_COLUMNS)
 
@@ -110,6 +121,12 @@ SELECT DISTINCT product_id, product_category_name, product_name_lenght, product_
 FROM products
 """
 
+DM_PRODUCTS_ENGLISH_SQL = f"""
+SELECT p.*, n.product_category_name_english
+FROM ({DM_PRODUCTS_SQL}) p LEFT JOIN category_names n
+ON n.product_category_name = lower(trim(p.product_category_name, ' '))
+"""
+
 DM_GEOLOCATION_SQL = """
 SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city,
        geolocation_state

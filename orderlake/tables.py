@@ -52,8 +52,22 @@ FACT_COLUMNS = (
 
 PURCHASE_TS = "order_purchase_timestamp"
 
+
+def _export_schema(columns, whole=(), decimal=()) -> T.StructType:
+    return T.StructType([T.StructField(c, T.IntegerType() if c in whole else T.DoubleType() if c in decimal
+                                       else T.StringType()) for c in columns])
+
+
 # Declared schema of the orders export: every field is text, as exported.
-ORDERS_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_COLUMNS])
+ORDERS_TEXT_SCHEMA = _export_schema(ORDER_COLUMNS)
+# Declared schemas of all exports.  Part exports need them: types inferred from a few rows may differ.
+EXPORT_SCHEMAS = {
+    ORDERS: ORDERS_TEXT_SCHEMA,
+    ITEMS: _export_schema(ITEM_COLUMNS, ("order_item_id",), ("price", "freight_value")),
+    CUSTOMERS: _export_schema(CUSTOMER_COLUMNS, ("customer_zip_code_prefix",)),
+    PRODUCTS: _export_schema(PRODUCT_COLUMNS, PRODUCT_COLUMNS[2:]),
+    GEOLOCATION: _export_schema(GEOLOCATION_COLUMNS, GEOLOCATION_COLUMNS[:1], GEOLOCATION_COLUMNS[1:3]),
+}
 
 
 def raw_path(root: str, name: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from orderlake.plans import layers
 from orderlake.sources.csv import read_csv
+from orderlake.sources.parquet import read_table
 from orderlake.tables import ORDERS_TEXT_SCHEMA
 
 # Made-up exports: a year-end tie, a leap day, an order without lines, a null
@@ -104,7 +105,7 @@ def test_layers_end_to_end(spark, workdir, sources):
     assert silver.count() == 6
     gold = {r["table_name"]: r["n_rows"] for r in layers.run_gold(spark, root).collect()}
     assert gold == {"dm_customers": 4, "dm_products": 3, "dm_geolocation": 3, "ft_orders": 5}
-    fact = spark.read.parquet(os.path.join(root, "gold", "ft_orders"))
+    fact = read_table(spark, root, "gold", "ft_orders")
     rows = sorted((r["order_id"], r["price"] or 0, r["order_purchase_year"] or 0) for r in fact.collect())
     assert rows == [("o1", 10.5, 2018), ("o1", 10.5, 2018), ("o2", 99.9, 2016), ("o3", 0, 2018),
                     ("o5", 7.25, 0)]
