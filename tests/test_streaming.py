@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 from orderlake.streaming import jobs
 
@@ -68,3 +70,29 @@ def test_status_counts_count_copies_once(spark, workdir):
     jobs.status_counts_stream(spark, src, sink, ckpt)
     got = {r["order_status"]: r["n_orders"] for r in spark.read.parquet(sink).collect()}
     assert got == {"delivered": 2, "shipped": 1}
+
+
+def test_product_runs_do_not_depend_on_arrival(spark, workdir):
+    # Made-up purchases around the clock: minutes since 1970, some sent twice, some without a time.
+    rng = random.Random(9)
+    minutes = {("p" + str(rng.randrange(4)), f"o{i}"): rng.choice([None, *[rng.randrange(6000)] * 9]) for i in range(300)}
+    start = dt.datetime(1969, 12, 31)
+    rows = [(p, o, None if m is None else start + dt.timedelta(minutes=m)) for (p, o), m in minutes.items()]
+    rows += rows[:40]
+    want = set()
+    for product in {p for p, _ in minutes}:
+        times, run = sorted(start + dt.timedelta(minutes=m) for (p, _), m in minutes.items() if p == product and m is not None), []
+        for time in [*times, dt.datetime.max]:
+            if run and time - run[-1] >= dt.timedelta(hours=1):
+                want |= {(product, run[0], run[-1], len(run))} if len(run) > 1 else set()
+                run = []
+            run.append(time)
+    schema = "product_id string, order_id string, order_purchase_timestamp timestamp_ntz"
+    for attempt in range(2):
+        rng.shuffle(rows)
+        source, sink, checkpoint = (f"{workdir}/{attempt}/{name}" for name in ("source", "sink", "checkpoint"))
+        for part in range(3):  # the stream stops and starts again between the parts
+            spark.createDataFrame(rows[part::3], schema).repartition(2).write.mode("append").parquet(source)
+            jobs.product_purchases_stream(spark, source, sink, checkpoint)
+        got = [tuple(r) for r in jobs.product_runs(spark, sink).collect()]
+        assert len(got) == len(want) and set(got) == want
