@@ -6,7 +6,7 @@ exact second differences, so daylight-saving shifts never distort them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timestamps import month_start, parse_ntz, seconds_between
@@ -161,3 +161,58 @@ SELECT l.seller_id, CAST(date_trunc('month', o.p) AS DATE) AS month, count(*) AS
        count(*) FILTER (WHERE o.c > l.lim) AS n_late, count(*) FILTER (WHERE o.c > l.lim) / count(*) AS late_share
 FROM l JOIN o USING (order_id) GROUP BY 1, 2
 """
+
+
+def order_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders per calendar day, by the step they were waiting for.
+
+    Each order adds one where it enters a step and takes one away where it leaves it; running
+    totals over the calendar then give the open orders.  So an order costs a few rows, however
+    long it stays open.  Canceled orders, unavailable ones and deliveries without a time are
+    left out, as nobody knows when they ended.
+    """
+    status, delivered = F.col("order_status"), F.col("order_delivered_customer_date")
+    times = {"bought": PURCHASE_TS, "approved": "order_approved_at", "shipped": "order_delivered_carrier_date",
+             "arrived": "order_delivered_customer_date"}
+    orders = distinct_orders(RawTables(spark, root).orders, ["order_status", *times.values()]).where(
+        F.col(PURCHASE_TS).isNotNull() & ~status.isin("canceled", "unavailable")
+        & ((status != "delivered") | delivered.isNotNull()))
+    days = orders.select(*[F.to_date(parse_ntz(column)).alias(name) for name, column in times.items()])
+    # The steps as (first day, day after the last one); an end is null while the step lasts.
+    steps = {
+        "awaiting_approval": (F.col("bought"), F.least("approved", "shipped", "arrived")),
+        "awaiting_carrier": (F.when(F.col("approved").isNotNull(), F.greatest("bought", "approved")),
+                             F.least("shipped", "arrived")),
+        "in_transit": (F.when(F.col("shipped").isNotNull(), F.greatest("bought", "shipped")), F.col("arrived")),
+    }
+    moves = F.array(*[F.struct(F.lit(name).alias("step"), start.alias("start"), end.alias("end"))
+                      for name, (start, end) in steps.items()])
+    moves = days.select(F.explode(moves).alias("m")).select("m.*").where(
+        F.col("start").isNotNull() & (F.col("end").isNull() | (F.col("start") < F.col("end"))))
+    changes = moves.select("step", F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("day"), F.lit(-1).alias("change")))).alias("c")).select("step", "c.*")
+    changes = changes.groupBy("day").agg(*[
+        F.sum(F.when(F.col("step") == name, F.col("change")).otherwise(0)).alias(name) for name in steps])
+    calendar = days.agg(F.min("bought").alias("first"), F.max("bought").alias("last")).where("first is not null") \
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")  # one row per calendar day
+    totals = calendar.join(changes, "day", "left").select("day", *[
+        F.sum(F.coalesce(name, F.lit(0))).over(so_far).alias(name) for name in steps])
+    return totals.withColumn("n_open", sum((F.col(name) for name in steps), F.lit(0).cast("bigint")))
+
+
+ORDER_BACKLOG_DAILY_SQL = """
+WITH o AS (
+    SELECT DISTINCT order_id, order_status, CAST(order_purchase_timestamp[:10] AS DATE) AS p,
+           CAST(order_approved_at[:10] AS DATE) AS a, CAST(order_delivered_carrier_date[:10] AS DATE) AS c,
+           CAST(order_delivered_customer_date[:10] AS DATE) AS d
+    FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+      AND (order_status <> 'delivered' OR order_delivered_customer_date IS NOT NULL)),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(p) FROM o), (SELECT max(p) FROM o), INTERVAL 1 DAY)) AS DATE) AS day),
+open AS (SELECT day, CASE WHEN c <= day THEN 't' WHEN a <= day THEN 'c' WHEN p <= day THEN 'a' END AS step
+         FROM days LEFT JOIN o ON p <= day AND (d IS NULL OR d > day))
+SELECT day, count(*) FILTER (step = 'a') AS awaiting_approval, count(*) FILTER (step = 'c') AS awaiting_carrier,
+       count(*) FILTER (step = 't') AS in_transit, count(step) AS n_open
+FROM open GROUP BY day
+"""
