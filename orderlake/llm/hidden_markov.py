@@ -85,6 +85,13 @@ class Vocabulary(NamedTuple):
         return (np.concatenate([self.counts, [self.rest, self.texts]]).astype(float) + 1) / self.weight
 
 
+#: Longer texts don't take part in finding the starting values, which happens on the driver.
+SAMPLE_CHARACTERS = 50_000
+#: Expected counts are rounded to such parts.  Most words then have zeros for most states, so
+#: the counts of all words take little space in a shuffle.  Totals are over the rounded counts.
+COUNT_PARTS = 256
+
+
 class Model(NamedTuple):
     start: np.ndarray
     follow: np.ndarray
@@ -284,10 +291,10 @@ def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFra
         rounds: int = 2, sample: int = 400, seed: int = 1) -> tuple[Model, DataFrame]:
     """Train on all rows of ``texts`` (id, text); returns the model and the emissions of joined words.
 
-    ``sample`` is the number of texts, the first by hashed id, that give the
-    starting values; ``rounds`` Baum-Welch rounds over all texts follow.
+    ``sample`` is the number of texts, the first by hashed id that have at most
+    SAMPLE_CHARACTERS, that give the starting values; ``rounds`` Baum-Welch rounds over all texts follow.
     """
-    some = texts.orderBy(F.xxhash64("id"), "id").limit(sample).select("text").toArrow()
+    some = texts.where(F.length("text") <= SAMPLE_CHARACTERS).orderBy(F.xxhash64("id"), "id").limit(sample).select("text").toArrow()
     model = _first_guess(known, some.column(0).combine_chunks(), states, 20, seed)
     names = [f"s{k}" for k in range(states)]
 
@@ -313,6 +320,7 @@ def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFra
                 hashes, offsets = hashed_words(batch.column(0))
                 symbols, wide, words = _widened(known, model, hashes, batch.column(1))
                 first, pairs, emitted_by = expected_counts(wide, symbols, offsets, known.end)
+                emitted_by = np.round(emitted_by * COUNT_PARTS) / COUNT_PARTS
                 yield rows(True, words.view(np.int64), emitted_by[len(model.emit):])
                 # State counts go in rows of their own, numbered below the symbols.
                 new = np.vstack([first, emitted_by.sum(axis=0), pairs, emitted_by[:len(model.emit)]])
@@ -333,7 +341,8 @@ def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFra
         # The state shares of a token add up to one, so those of a word add up to its count.
         prior = (sum(F.col(name) for name in names) + 1) * (PRIOR_TOKENS / known.weight)
         emissions = sums.where("joined").select(F.col("key").alias("word"), *[
-            ((F.col(name) + prior) / float(tokens[k] + PRIOR_TOKENS)).alias(name) for k, name in enumerate(names)])
+            ((F.col(name) + prior) / float(tokens[k] + PRIOR_TOKENS)).cast("float").alias(name)
+            for k, name in enumerate(names)])
         current.unpersist()
     return model, emissions
 
