@@ -45,13 +45,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _place(centres: np.ndarray | None, reach: float):
     """Each vector's own cell first, then the cells that it visits."""
     def run(batches):
+        between = None if centres is None else np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
         for batch in batches:
-            if centres is None or centres.shape[1] != len(batch.column(1)[0]):
+            if centres is None:
                 cells = [[0]] * len(batch)
             else:
                 near = _matrix(batch.column(1)) @ centres.T
                 own = near.argmax(axis=1)
-                gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)[own]
+                gaps = between[own]
                 close = near.max(axis=1, keepdims=True) - near <= reach * gaps
                 close[np.arange(len(own)), own] = False
                 cells = [[o, *np.flatnonzero(c)] for o, c in zip(own, close)]
@@ -118,9 +119,13 @@ def vector_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         F.any_value(F.struct("vector", "label")).alias("v")).select("key", "id", "copies", "v.*").checkpoint()
 
     cells = min(most_cells, unique.count() // vectors_per_cell)
-    centres = _centres(unique, cells, sample, seed) if cells > 1 else None
+    # Cells need one length; zeros at the end don't change a cosine.
+    longest = unique.agg(F.max(F.size("vector"))).first()[0]
+    padded = unique.select("id", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))).alias(
+        "vector"))
+    centres = _centres(padded, cells, sample, seed) if cells > 1 else None
     reach = math.sqrt(2 - 2 * threshold) + 1e-9
-    placed = unique.select("id", "vector").mapInArrow(_place(centres, reach), "id bigint, cells array<int>")
+    placed = padded.mapInArrow(_place(centres, reach), "id bigint, cells array<int>")
     members = unique.join(placed, "id").select(
         "id", "copies", "vector", F.xxhash64("label", F.size("vector")).alias("label"), F.posexplode("cells").alias("rank", "cell"))
     members = members.withColumn("own", F.col("rank") == 0).checkpoint()
