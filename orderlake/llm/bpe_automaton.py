@@ -201,8 +201,10 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str | None = None) -> DataF
     """Add ``text`` to rows with token ``ids``: the bytes that the tokens stand for.
 
     Bytes that aren't valid UTF-8 become replacement characters.  Special tokens
-    are written out.  Null ids give an empty text; an unknown id is an error.
+    are written out.  Null ids give an empty text; an unknown id is an error.  An existing
+    column ``text`` is replaced.
     """
+    encoded = encoded.drop("text")
     spec = encoded.sparkSession.sparkContext.broadcast(pretokens.tokenizer_file(tokenizer_path))
 
     def run(batches):

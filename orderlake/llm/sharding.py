@@ -27,11 +27,12 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", shards: int = 8, seed
     docs = docs.drop("shard", "slot")
     partitions = bucket_count(docs.count())
     parted = docs.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(partitions)))
-    matrix = split_counts(parted.groupBy("_part").count(), "_part", "count", shards, seed)
+    matrix = split_counts(parted.groupBy("_part").count(), "_part", "count", shards, seed) \
+        .withColumnRenamed("ends", "_ends")
     permuted = Window.partitionBy("_part").orderBy(F.xxhash64(F.lit(seed + 1), id_col), id_col)
     place = F.row_number().over(permuted)
     dealt = parted.withColumn("_place", place).join(matrix, "_part").withColumn(
-        "shard", F.size(F.filter("ends", lambda end: end < F.col("_place")))).drop("_part", "_place", "ends")
+        "shard", F.size(F.filter("_ends", lambda end: end < F.col("_place")))).drop("_part", "_place", "_ends")
     dealt = dealt.withColumn("_one", F.lit(1)).checkpoint()
     return random_order_totals(dealt, "shard", id_col, "_one", "slot", partitions, seed + 2).drop("_one")
 

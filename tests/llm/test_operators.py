@@ -176,6 +176,30 @@ def test_embedding_groups(spark):
         1: (2, 1), 2: (2, 1), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (2, 1), 8: (0, 8)}
 
 
+def test_embedding_groups_in_cells_equal_brute_force(spark):
+    # Made-up vectors of two lengths around a few directions.
+    rng = random.Random(12)
+    centres = [[rng.gauss(0, 1) for _ in range(6 - i % 2)] for i in range(10)]
+    rows = [(i, [x + rng.gauss(0, 0.12) for x in centres[i % 10]], i % 3) for i in range(400)]
+    unit = {i: [x / sum(y * y for y in v) ** 0.5 for x in v] for i, v, _ in rows}
+    links = {i: {j for j, w, other in rows if i != j and label == other and len(v) == len(w)
+                 and sum(x * y for x, y in zip(unit[i], unit[j])) >= 0.98} for i, v, label in rows}
+    group = {i: i for i in links}
+    for _ in rows:
+        group = {i: min([group[i], *(group[j] for j in links[i])]) for i in links}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = embedding_groups.vector_groups(table, vectors_per_cell=40).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(links[i]), group[i]) for i in links}
+    assert 300 < sum(map(len, links.values())) < 10_000
+
+
+def test_columns_with_the_same_names_as_inner_ones(docs):
+    clashing = docs.select("doc_id", "text", *[F.lit("own").alias(name) for name in ("ends", "count", "ids", "quality")])
+    assert {r.ends for r in sharding.assign_shards(clashing).collect()} == {"own"}
+    encoded = bpe_automaton.encode_texts(clashing).withColumn("text", F.lit("old"))
+    assert bpe_automaton.decode_texts(encoded).where("text = 'old'").count() == 0
+
+
 @pytest.mark.parametrize("run", [
     ngram_join.ngram_groups, token_counts.count_tokens, bpe_automaton.encode_texts, sharding.assign_shards,
     line_quality.judge_texts, licence_scan.scan_licences, mixing.mixed_texts,
