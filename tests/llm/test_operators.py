@@ -207,3 +207,9 @@ def test_columns_with_the_same_names_as_inner_ones(docs):
 ])
 def test_empty_tables(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+def test_empty_tables_of_other_columns(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert embedding_groups.vector_groups(vectors).count() == 0
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
