@@ -8,6 +8,9 @@ only compared with templates of a similar length, and most passages with none.
 A statement can also stand inside a sentence, or a licence of several paragraphs inside a
 longer text.  Windows of each template's length therefore slide over all words of the text.
 Only windows with enough of the template's bigrams to reach the threshold are compared.
+
+Some licences differ from others by a word or a version number only.  A match therefore has
+to name the template's version, and the same of the words that tell such licences apart.
 """
 
 from __future__ import annotations
@@ -22,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.licence_texts import TEMPLATES
+from orderlake.llm.licence_texts import TELLING_WORDS, TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+")
+_VERSION = re.compile(r"v?([1-9])")
 #: Sign or word, years and holder.  A licence statement may follow on the same line.
 _NOTICE = re.compile(r"^\W*(?:copyright\b|©|\(c\))[^.\n]*", re.IGNORECASE | re.MULTILINE)
 
@@ -35,6 +39,13 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
+def agree(template: frozenset, passage: frozenset) -> bool:
+    """Whether a passage names the template's version and kind.  Both are sets of bigrams."""
+    wanted, given = ({word for pair in pairs for word in pair} for pairs in (template, passage))
+    versions, given_versions = ({m[1] for m in map(_VERSION.fullmatch, words) if m} for words in (wanted, given))
+    return versions <= given_versions and wanted & TELLING_WORDS == given & TELLING_WORDS
+
+
 def dice(one: frozenset, other: frozenset) -> float:
     return 2 * len(one & other) / (len(one) + len(other))
 
@@ -69,9 +80,9 @@ class Matcher:
         own = bigrams(passage)
         first = bisect_left(self._sizes, len(own) / self._ratio - 1e-9)
         last = bisect_right(self._sizes, len(own) * self._ratio + 1e-9)
-        found = [(dice(own, other), name) for other, name in self._templates[first:last]]
-        found = [f for f in found if f[0] >= self._threshold]
-        return max(found, key=lambda f: (f[0], f[1])) if found else None
+        found = [(score, name) for other, name in self._templates[first:last]
+                 if (score := dice(own, other)) >= self._threshold and agree(other, own)]
+        return max(found, default=None)
 
     def inside(self, text: str) -> Iterator[tuple[float, str]]:
         """Matches among all windows of each template's length; of overlapping ones only the closest."""
@@ -89,8 +100,9 @@ class Matcher:
             for first, enough in zip(at, at[least - 1:]):
                 if enough - first < length - 1:
                     window = words[first:first + length]
-                    score = dice(own, frozenset(zip(window, window[1:])))
-                    if score >= self._threshold:
+                    pairs = frozenset(zip(window, window[1:]))
+                    score = dice(own, pairs)
+                    if score >= self._threshold and agree(own, pairs):
                         last = at[bisect_left(at, first + length - 1) - 1] + 1
                         found.append((score, length, name, first, last))
         taken = []

@@ -3,9 +3,56 @@
 Each licence has the usual ways to state it.  Names are SPDX identifiers where one exists.
 """
 
-TEMPLATES = {
+#: Words by which licences of nearly the same wording differ.  A passage has to hold the same ones as a template.
+TELLING_WORDS = frozenset((
+    "affero", "endorse", "lesser", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike",
+))
+
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution."""
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+    OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu(kind: str, version: str, date: str) -> tuple[str, ...]:
+    """Statements of a licence of the GNU family, and the heading of its full text."""
+    name = f"GNU {kind} Public License"
+    return (
+        f"This work is licensed under the {name}, version {version}.",
+        f"Licensed under the {name} v{version}" + ("." if "." in version else ".0."),
+        f"""This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
+        published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+        later version.""",
+        f"{name} Version {version}, {date}",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    elements = {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    return {f"CC-{short}-{version}": (
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {region} License.",
+    ) for version, region in (("3.0", "Unported"), ("4.0", "International")) for short, name in elements.items()}
+
+
+_STATEMENTS = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0
@@ -32,43 +79,35 @@ TEMPLATES = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        f"{_BSD_START} {_BSD_END}",
+    ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        f"{_BSD_START} {_BSD_NAMES} {_BSD_END}",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License v3.0.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
-        option) any later version.""",
-    ),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
     "MPL-2.0": (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
+    **_creative_commons(),
     "CC0-1.0": (
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+    ),
     "proprietary": (
         "All rights reserved.",
     ),
 }
+
+TEMPLATES = {name: texts if name == "proprietary" else (*texts, f"SPDX-License-Identifier: {name}")
+             for name, texts in _STATEMENTS.items()}

@@ -168,6 +168,30 @@ def test_licences_inside_longer_texts(spark):
         [["MIT"], ["MIT"], [], ["GPL-3.0", "proprietary"]]
 
 
+def test_licences_that_differ_by_a_word(spark):
+    # Made-up notices; the last three are licences without a template, or mere mentions.
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published " \
+          "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = licence_scan.TEMPLATES["BSD-3-Clause"][2]
+    expected = {
+        "This program is free software: " + gnu.format("", 3): ["GPL-3.0"],
+        "This program is free software: " + gnu.format("Affero", 3): ["AGPL-3.0"],
+        "This library is free software; " + gnu.format("Lesser", "2.1"): ["LGPL-2.1"],
+        "This library is free software; " + gnu.format("Lesser", 3): ["LGPL-3.0"],
+        bsd.replace(". Redis", ".\n\n2. Redis").replace(". Neither", ".\n\n3. Neither"): ["BSD-3-Clause"],
+        licence_scan.TEMPLATES["BSD-2-Clause"][1]: ["BSD-2-Clause"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "// SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0"],
+        "This program is free software: " + gnu.format("Affero", 1): [],
+        "This work is licensed under a Creative Commons Attribution 2.5 International License.": [],
+        "# SPDX-License-Identifier: Zlib": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id int, text string")
+    assert [r.licences for r in licence_scan.scan_licences(rows).orderBy("doc_id").collect()] == list(expected.values())
+
+
 def test_embedding_groups(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [0.0, 0.0], 1), (4, None, 1), (5, [1.0, None], 1),
             (6, [1.0, 0.0], None), (7, [1.0, 0.0], 1), (8, [1.0, 0.0], 2)]
