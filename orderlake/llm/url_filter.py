@@ -3,13 +3,13 @@
 Domain rules come first: the longest rule that fits decides.  Addresses
 without a rule are judged by the words they contain.  An Aho-Corasick automaton
 finds all vocabulary terms in one pass over the address.  A hit counts only if
-the term isn't part of a longer word.  One strict term, or several distinct
-soft terms, block the address.
+the term isn't part of a longer word.  Every term has a weight.  A strict term reaches
+the limit alone; soft terms block an address when several distinct ones reach it together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import ahocorasick
@@ -25,51 +25,76 @@ DOMAIN_RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: Words that hardly occur in addresses worth keeping.
-STRICT_TERMS = (
-    "casino", "casinos", "hentai", "malware", "phishing", "pills", "porn", "porno", "spam", "viagra", "warez", "xxx",
-)
-
-#: Words that are common in unwanted addresses, but harmless alone.
-SOFT_TERMS = (
-    "ad", "ads", "adult", "banner", "bet", "bets", "betting", "bonus", "cams", "cheap", "clicks", "coupon", "crack",
-    "dating", "download", "escort", "farm", "free", "gambling", "hot", "jackpot", "keygen", "loan", "loans", "lottery",
-    "lucky", "naked", "nude", "pharmacy", "poker", "popup", "prize", "replica", "sex", "sexy", "slots", "torrent",
-    "track", "tracker", "tracking", "win", "winner",
-)
+#: Weight from which an address is blocked.
+LIMIT = 4
+
+#: Words and their weights.
+TERMS = {
+    # Strict: hardly found in addresses worth keeping.
+    **dict.fromkeys((
+        "casino", "casinos", "hentai", "malware", "phishing", "pills", "porn", "porno", "spam", "viagra", "warez",
+        "xxx",
+    ), LIMIT),
+    # Typical of unwanted addresses, but found in others too.
+    **dict.fromkeys((
+        "ads", "adult", "bets", "betting", "cams", "escort", "gambling", "jackpot", "keygen", "lottery", "naked",
+        "nude", "poker", "popup", "replica", "sex", "sexy", "slots", "torrent",
+    ), 3),
+    # Everyday words that count only beside others.
+    **dict.fromkeys((
+        "banner", "bonus", "cheap", "clicks", "coupon", "crack", "dating", "free", "hot", "loans", "lucky", "pharmacy",
+        "prize", "track", "tracker", "win", "winner",
+    ), 1),
+}
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _hit_counter(strict: Sequence[str], soft: Sequence[str]):
-    @F.pandas_udf("strict_hits int, soft_hits int")
-    def count(urls: pd.Series) -> pd.DataFrame:
+def read_terms(table: DataFrame, most: int = 1_000_000) -> dict[str, int]:
+    """Terms and weights of a table with columns ``term`` and ``weight``.
+
+    Every task holds the vocabulary, so a table of more than ``most`` terms is an error.
+    Terms are lower-cased; null and empty ones are left out, and of repeated ones the largest weight counts.
+    """
+    terms = table.where(F.col("weight").isNotNull() & (F.col("term") != "")) \
+        .groupBy(F.lower("term").alias("term")).agg(F.max("weight").alias("weight")).limit(most + 1).collect()
+    if len(terms) > most:
+        raise ValueError(f"a vocabulary of more than {most} terms doesn't fit in every task")
+    return {r.term: r.weight for r in terms}
+
+
+def _hit_counter(terms: Mapping[str, int], limit: int):
+    @F.pandas_udf("strict_hits int, soft_hits int, weight long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
-        for terms, is_strict in ((soft, False), (strict, True)):
-            for term in terms:
-                automaton.add_word(term, (term, is_strict))
-        automaton.make_automaton()
-        rows = []
-        for url in urls:
-            url, found = unquote(url or "").lower(), set()
-            for end, (term, is_strict) in automaton.iter(url):
-                start = end - len(term)
-                if not (start >= 0 and url[start].isalnum() or end + 1 < len(url) and url[end + 1].isalnum()):
-                    found.add((term, is_strict))
-            n_strict = sum(is_strict for _, is_strict in found)
-            rows.append((n_strict, len(found) - n_strict))
-        return pd.DataFrame(rows, columns=["strict_hits", "soft_hits"])
+        for term in terms:
+            automaton.add_word(term, term)
+        if terms:
+            automaton.make_automaton()
+        for urls in batches:
+            rows = []
+            for url in urls:
+                url, found = unquote(url or "").lower(), set()
+                for end, term in automaton.iter(url) if terms else ():
+                    start = end - len(term)
+                    if not (start >= 0 and url[start].isalnum() or end + 1 < len(url) and url[end + 1].isalnum()):
+                        found.add(term)
+                weights = [terms[term] for term in found]
+                n_strict = sum(weight >= limit for weight in weights)
+                rows.append((n_strict, len(found) - n_strict, sum(weights)))
+            yield pd.DataFrame(rows, columns=["strict_hits", "soft_hits", "weight"])
     return count
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               rules: Sequence[tuple[str, str, str]] = DOMAIN_RULES, strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
-    """Return (id, host, path, rule, verdict, strict_hits, soft_hits) for every row.
+               rules: Sequence[tuple[str, str, str]] = DOMAIN_RULES, terms: Mapping[str, int] = TERMS,
+               limit: int = LIMIT) -> DataFrame:
+    """Return (id, host, path, rule, verdict, strict_hits, soft_hits, weight) for every row.
 
     ``rule`` is the longest rule that fits, written as host and path, else null.
-    ``verdict`` is ``allow`` or ``block``: the rule's, else ``block`` for at least
-    one strict term or ``soft_limit`` distinct soft terms.  The whole address is
+    ``verdict`` is ``allow`` or ``block``: the rule's, else ``block`` if the distinct
+    lower-case ``terms`` found weigh ``limit`` or more.  Terms that do so alone count as
+    ``strict_hits``, others as ``soft_hits``.  The whole address is
     searched, with its query string and fragment, after ``%20`` and the like are
     decoded.  An address without ``://`` has an empty host and path and fits no
     rule, but is searched too.  A null address is allowed.
@@ -91,13 +116,13 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     longest_first = sorted(rules, key=lambda r: -len(r[0] + r[1]))
     rule = F.coalesce(*[F.when(fits(r), F.lit(r[0] + r[1])) for r in longest_first], F.lit(None).cast("string"))
     decided = F.coalesce(*[F.when(fits(r), F.lit(r[2])) for r in longest_first], F.lit(None).cast("string"))
-    hits = _hit_counter(tuple(strict), tuple(soft))(F.col("_url"))
+    hits = _hit_counter(dict(terms), limit)(F.col("_url"))
     judged = parts.select("_id", "host", "path", rule.alias("rule"), decided.alias("_decided"), hits.alias("_hits"))
-    unwanted = (F.col("_hits.strict_hits") > 0) | (F.col("_hits.soft_hits") >= soft_limit)
+    unwanted = F.col("_hits.weight") >= limit
     return judged.select(
         F.col("_id").alias(id_col), "host", "path", "rule",
         F.coalesce("_decided", F.when(unwanted, "block").otherwise("allow")).alias("verdict"),
-        "_hits.strict_hits", "_hits.soft_hits")
+        "_hits.*")
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:

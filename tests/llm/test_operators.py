@@ -116,6 +116,29 @@ def test_addresses_are_searched_whole(spark):
     assert got == ["block", "block", "block", "block", "allow"]
 
 
+def test_everyday_words_do_not_block(spark):
+    # Made-up addresses.
+    urls = {"https://example.org/free-download": "allow", "https://farm.org/tracking/": "allow",
+            "http://free-bets.org/": "block", "http://a.org/ads/track?x": "block", "http://a.org/poker": "allow",
+            "http://a.org/free-free/free/free": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = url_filter.judge_urls(pages).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == list(urls.values())
+
+
+def test_terms_of_a_table(spark):
+    table = spark.createDataFrame([("Mud", 2), ("mud", 1), ("rain", 1), (None, 9), ("", 9), ("sun", None)],
+                                  "term string, weight int")
+    terms = url_filter.read_terms(table)
+    assert terms == {"mud": 2, "rain": 1}
+    pages = spark.createDataFrame([(1, "http://a.org/mud-rain"), (2, "http://a.org/mud")], "page_id int, url string")
+    got = url_filter.judge_urls(pages, terms=terms, limit=3).orderBy("page_id").collect()
+    assert [(r.verdict, r.strict_hits, r.soft_hits, r.weight) for r in got] == [("block", 0, 2, 3), ("allow", 0, 1, 2)]
+    assert {r.verdict for r in url_filter.judge_urls(pages, terms={}).collect()} == {"allow"}
+    with pytest.raises(ValueError, match="more than 1 terms"):
+        url_filter.read_terms(table, most=1)
+
+
 def test_quality_rules(spark):
     prose = " ".join(f"word{i}" for i in range(60)) + "."
     menu = " | ".join(f"link{i}" for i in range(80))
