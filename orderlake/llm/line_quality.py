@@ -79,8 +79,8 @@ def _is_prose(line: Column) -> Column:
 
 
 def judge_texts(docs: DataFrame, text_col: str = "text", min_words: int = 50,
-                max_repeated_percent: int = 50, max_removed_percent: int = 50) -> DataFrame:
-    """Add a struct ``quality`` to every row.
+                max_repeated_percent: int = 50, max_removed_percent: int = 50, result_col: str = "quality") -> DataFrame:
+    """Add a struct ``result_col`` to every row.
 
     Its fields are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``clean_text``, ``clean_words`` and ``kept``.
@@ -88,7 +88,7 @@ def judge_texts(docs: DataFrame, text_col: str = "text", min_words: int = 50,
     marks texts with fewer than ``min_words`` words or too many repeated ones; these,
     and texts that lose more than ``max_removed_percent`` of their words, aren't kept.
     A null text counts as empty and isn't kept.  Repeated rows are judged alike.  An
-    existing column ``quality`` is replaced.
+    existing column of the struct's name is replaced, and an empty table gives an empty result.
     """
     def filled(line):
         return line.rlike(_WORD_CHARACTER)
@@ -100,7 +100,7 @@ def judge_texts(docs: DataFrame, text_col: str = "text", min_words: int = 50,
     no_hashes = F.array().cast("array<bigint>")
     # Each step is a projection of its own, so that its columns are computed once and
     # the array functions run as generated code.
-    steps = docs.drop("quality").withColumn("_text", F.coalesce(F.col(text_col), F.lit(""))).withColumns({
+    steps = docs.drop(result_col).withColumn("_text", F.coalesce(F.col(text_col), F.lit(""))).withColumns({
         "_words": _words(F.col("_text")),
         "_lines": F.split("_text", "\n"),
         # Few texts hold a boilerplate phrase; only theirs are searched line by line.
@@ -123,14 +123,14 @@ def judge_texts(docs: DataFrame, text_col: str = "text", min_words: int = 50,
     })
     n_words, left = F.col("_n"), F.col("_left")
     failed = (n_words < min_words) | (100 * F.col("_repeated") > max_repeated_percent * n_words)
-    return steps.select(*[c for c in docs.columns if c != "quality"], F.struct(
+    return steps.select(*[c for c in docs.columns if c != result_col], F.struct(
         n_words.alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
         F.regexp_count("_text", F.lit(_SYMBOLS)).cast("bigint").alias("n_symbols"),
         (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("bigint").alias("n_dup_lines"),
         F.col("_repeated").alias("n_repeat_words"), failed.alias("base_failed"),
         F.col("_clean").alias("clean_text"), left.alias("clean_words"),
-        (~failed & (100 * (n_words - left) <= max_removed_percent * n_words)).alias("kept")).alias("quality"))
+        (~failed & (100 * (n_words - left) <= max_removed_percent * n_words)).alias("kept")).alias(result_col))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -141,9 +141,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_clean_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Drop rejected rows and reduce the others' texts to their clean lines."""
+    """Drop rejected rows and reduce the others' texts to their clean lines.
+
+    Null and empty texts are dropped, repeated rows are judged alike, all other columns
+    stay as they are, and an empty table gives an empty result.
+    """
     # A numbered projection keeps the optimizer from moving the test below it, which would
     # copy the nested rule expressions over and over.
-    judged = judge_texts(docs, text_col).withColumn("_row", F.monotonically_increasing_id())
-    kept = judged.where(F.col("quality.kept") & (F.col("_row") >= 0))
-    return kept.withColumn(text_col, F.col("quality.clean_text")).select(*docs.columns)
+    judged = judge_texts(docs, text_col, result_col="_verdict").withColumn("_row", F.monotonically_increasing_id())
+    kept = judged.where(F.col("_verdict.kept") & (F.col("_row") >= 0))
+    return kept.withColumn(text_col, F.col("_verdict.clean_text")).select(*docs.columns)

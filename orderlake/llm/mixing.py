@@ -106,7 +106,11 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 1, **settings) -> DataFrame:
-    """The mix itself: each row as often as it is taken, in shards of random order."""
+    """The mix itself: each row as often as it is taken, in shards of random order.
+
+    Null texts and texts without words are taken as often as their neighbours.  A null source
+    counts as a source.  Ids have to be unique.  An empty table gives an empty result.
+    """
     sized = docs.select(id_col, source_col, text_words(text_col).alias("size"))
     mix = mix_sources(sized, id_col, source_col, seed=seed, **settings)
     copies = mix.select(id_col, F.posexplode("shards").alias("_copy", "_shard"))

@@ -296,6 +296,10 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one row of each group of similar texts: the one with the smallest id."""
+    """Keep one row of each group of similar texts: the one with the smallest id.
+
+    Null texts and texts without words are like no other and stay.  Ids have to be unique.
+    An empty table gives an empty result.
+    """
     groups = ngram_groups(docs, id_col, text_col).where(F.col("component_id") == F.col(id_col))
     return docs.join(groups.select(id_col), id_col, "left_semi")
