@@ -144,8 +144,11 @@ def feed_first_rows(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
 
 
 def feed_sequence(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed line numbered 0..n-1 in chronological order."""
-    return _numbered(spark, root).select(*SEQUENCE_COLUMNS)
+    """Every feed line numbered 0..n-1 in chronological order.
+
+    Only the sort key is sorted and stored; it holds every column of the result.
+    """
+    return sequence(feed_order_lines(spark, root).select(*FEED_ORDER)).select(*SEQUENCE_COLUMNS)
 
 
 def feed_page(spark: SparkSession, root: str, offset: int = 0, size: int = DEFAULT_BATCH) -> DataFrame:
@@ -157,7 +160,7 @@ def feed_page(spark: SparkSession, root: str, offset: int = 0, size: int = DEFAU
     _check_size(size)
     if offset < 0:
         raise ValueError(f"offset must not be negative, got {offset}")
-    lines = feed_order_lines(spark, root)
+    lines = feed_order_lines(spark, root).select(*FEED_ORDER)
     # Lines without a purchase time come last.
     day = F.coalesce(F.unix_date(F.to_date(PURCHASE_TS)), F.lit(2**31 - 1))
     days = lines.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
