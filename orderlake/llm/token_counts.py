@@ -20,6 +20,18 @@ from orderlake.llm import pretokens
 
 #: Texts whose pre-token frequencies are held at once.
 _TEXTS = 256
+#: Characters of the pre-tokens whose counts a task remembers at most.
+_CHARACTERS = 16_000_000
+
+
+def _frequencies(text: str, splitter: pretokens.Splitter) -> dict[str, int]:
+    """How often each pre-token occurs in a text."""
+    first, *others = splitter.parts(text)
+    if not others:  # one word, or white space that may belong to either side
+        return Counter(splitter.words(text))
+    own = {" " + word: n for word, n in Counter(others).items()}
+    own[first] = own.get(first, 0) + 1
+    return own
 
 
 def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -39,22 +51,19 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         tokenizer = Tokenizer.from_str(spec.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, pieces = pretokens.Splitter(tokenizer), {}
-
-        def count(words):
-            return map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        splitter, pieces, characters = pretokens.Splitter(tokenizer), {}, 0
 
         for batch in batches:
             counts = []
             for start in range(0, len(batch), _TEXTS):
-                texts = [splitter.parts(text) for text in batch.column(1).slice(start, _TEXTS).to_pylist()]
-                frequencies = [Counter(parts[1:]) for parts in texts]
-                if len(pieces) > pretokens.REMEMBERED:
+                texts = [_frequencies(text, splitter) for text in batch.column(1).slice(start, _TEXTS).to_pylist()]
+                new = list({word for own in texts for word in own if word not in pieces})
+                pieces.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                counts += [sum([n * pieces[word] for word, n in own.items()]) for own in texts]
+                characters += sum(map(len, new))
+                if len(pieces) > pretokens.REMEMBERED or characters > _CHARACTERS:
                     pieces.clear()
-                new = list({word for own in frequencies for word in own if word not in pieces})
-                pieces.update(zip(new, count([" " + word for word in new])))
-                counts += [first + sum([n * pieces[word] for word, n in own.items()])
-                           for first, own in zip(count([parts[0] for parts in texts]), frequencies)]
+                    characters = 0
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())],
                                              ["id", "n_bytes", "n_tokens"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 
 import pytest
@@ -88,6 +89,16 @@ def test_encoding_and_counts_equal_the_library(docs):
         {i: len(ids) for i, ids in want.items()}
 
 
+def test_counts_of_odd_white_space_equal_the_library(spark):
+    rng = random.Random(8)
+    signs = [" ", "  ", "\n", "\n    ", "\t", "\u00a0", "\u3000", "'s", "'", "word", "Don't", "12", "é", "\U0001f600", "<|endoftext|>", "--"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(3_000)]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.n_tokens for r in got} == \
+        {i: len(library.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+
+
 def test_long_words_are_encoded_in_linear_time(spark):
     # A made-up data string without any blank.
     rng = random.Random(6)
@@ -149,6 +160,25 @@ def test_quality_rules(spark):
     assert [r.text for r in line_quality.keep_clean_texts(rows).collect()] == [prose, prose]
 
 
+def test_quality_figures_equal_brute_force(spark):
+    rng = random.Random(5)
+    lines = ["", " \t", "one two three", "one two three one two three", "é| <b> $5", "\u00a0x", "a b a b a b", "#" * 9]
+    texts = [None, *["\n".join(rng.choice([*lines, *[" ".join(f"w{rng.randrange(300)}" for _ in range(12))] * 9])
+                                for _ in range(rng.randint(1, 20))) for _ in range(300)]]
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        repeated = {k + j for k, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)}
+        filled = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want[i] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                   len(filled) - len(set(filled)), len(repeated), len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+    judged = line_quality.judge_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert {r.doc_id: tuple(r.quality[f] for f in fields) for r in judged.collect()} == want
+    assert len({row[-1] for row in want.values()}) == 2
+
+
 def test_shards_are_exact_and_repeatable(docs):
     first = {r.doc_id: (r.shard, r.slot) for r in sharding.assign_shards(docs).collect()}
     assert first == {r.doc_id: (r.shard, r.slot) for r in sharding.assign_shards(docs.repartition(5)).collect()}
@@ -156,6 +186,26 @@ def test_shards_are_exact_and_repeatable(docs):
     assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
 
 
+@pytest.mark.parametrize("share", [0.5, 1.5, 1.9])
+def test_targets_equal_repeated_sharing(spark, share):
+    sizes = {"a": 500, "b": 40, "c": 3000, "Z": 900, "é": 10, None: 700}
+    order = sorted((s for s in sizes if s is not None)) + [None]
+    weights = dict(zip(order, (3, 1, 2) * 2))
+    want, left = {}, share * sum(sizes.values())
+    while True:  # sources above their limit stay at it, and the others share the rest again
+        still = [s for s in order if s not in want]
+        level = left / sum(weights[s] for s in still)
+        above = [s for s in still if level * weights[s] > 2 * sizes[s]]
+        if not above:
+            want |= {s: level * weights[s] for s in still}
+            break
+        want |= {s: 2 * sizes[s] for s in above}
+        left -= sum(2 * sizes[s] for s in above)
+    rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(rows, (3, 1, 2), share, 2).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_mix_meets_its_targets(docs):
     sized = docs.withColumn("size", mixing.text_words("text"))
     rows = mixing.mix_sources(sized).collect()
