@@ -40,3 +40,13 @@ def test_without_any_taste_the_most_popular_products_come_first(spark):
     rows = recommend.recommend(spark.createDataFrame(known, SCHEMA), n_best=1, weight=1e6).collect()
     assert {r.product_id for r in rows if r.customer_unique_id == "u1"} == {"p1"}
     assert recommend.recommend(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_few_rows_per_purchase_are_shuffled_by_person(spark):
+    """Popular products are added after the rows are dealt by person, so no later step shuffles them."""
+    known, _ = made_up_purchases(tastes=6)
+    result = recommend.recommend(spark.createDataFrame(known, SCHEMA), weight=10.0)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "hashpartitioning(customer_unique_id" in plan
+    assert "Exchange" not in plan[:plan.index("BroadcastHashJoin")], plan
