@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
-from orderlake.operators.minhash import agreement, signatures
+from pyspark.sql import functions as F
+
+from orderlake.operators.minhash import agreement, distinct_signatures, is_marked, signatures
 from orderlake.plans import baskets
 from orderlake.tables import RawTables
 
@@ -48,3 +50,18 @@ def test_most_similar_products_equal_brute_force(spark, data_dir):
     assert len(matched) > 100
     found = sum(first[p] == best[p] for p in matched) / len(matched)
     assert found >= 0.9, found
+
+
+def test_only_buyers_of_several_products_make_candidates(spark):
+    # Made-up sales: most products have buyers of their own, and "a" and "b" also share one.
+    rows = [(p, f"{p}{i}") for p in "abcdef" for i in range(3)] + [("a", "both"), ("b", "both")]
+    buyers = baskets.with_basket_size(spark.createDataFrame(rows, "product_id string, customer_unique_id string"))
+    assert {(r["customer_unique_id"], r["n_bought"]) for r in buyers.where("n_bought > 1").collect()} == {("both", 2)}
+    signed = distinct_signatures(buyers, "product_id", "customer_unique_id", 32, F.col("n_bought") > 1)
+    marked = signed.select("product_id", F.filter("signature", is_marked).alias("m")).where(F.size("m") > 0)
+    assert {r["product_id"] for r in marked.collect()} == {"a", "b"}
+    assert [tuple(r) for r in baskets.similar_candidates(signed, 32).collect()] == [("a", "b")]
+    got = {r["product_id"]: r for r in baskets.similar_products(buyers).collect()}
+    assert {p: r["n_buyers"] for p, r in got.items()} == {"a": 4, "b": 4} | dict.fromkeys("cdef", 3)
+    assert (got["a"]["similar_product"], got["a"]["similar_buyers"], got["a"]["similarity"]) == ("b", 4, 1 / 7)
+    assert got["c"]["similar_product"] is None
