@@ -45,7 +45,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             .option("enforceSchema", "false").csv(path))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> None:
     """Write a CSV export with a header (RFC 4180 quoting), replacing ``path``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression=compression)

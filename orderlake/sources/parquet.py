@@ -56,9 +56,12 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def write_part(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Write rows for a table without publishing them; returns the new folder's name."""
+    """Write rows for a table without publishing them; returns the new folder's name.
+
+    Ids are long random texts, of which zstd saves nearly half.
+    """
     part = uuid.uuid4().hex
-    df.write.parquet(f"{table_path(root, layer, name)}/{part}")
+    df.write.option("compression", "zstd").parquet(f"{table_path(root, layer, name)}/{part}")
     return part
 
 
