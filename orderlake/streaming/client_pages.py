@@ -22,14 +22,16 @@ def ingest_answers(spark: SparkSession, source: str, lake: str, checkpoint: str,
 
     The tables ``shop_orders`` and ``order_items`` get the columns of the exports of these
     names.  Answers without records add nothing; a broken one stops the load, which goes on
-    from there once it is mended.  All stored rows are remembered in the streams' state.
+    from there once it is mended.  The streams' state remembers a digest of every stored row.
     """
     for table in (ORDERS, ITEMS):
         answers = spark.readStream.schema(ANSWER_SCHEMA).option("mode", "FAILFAST") \
             .option("maxFilesPerTrigger", files_per_trigger).json(source)
         columns = EXPORT_SCHEMAS[table].names
         rows = answers.select(F.explode("orders").alias("record")).select(*[f"record.{c}" for c in columns])
-        rows.dropDuplicates().writeStream.format("parquet").option("path", f"{lake}/{table}") \
+        # Nulls are left out of the JSON object, but its names tell which.
+        digest = F.unhex(F.md5(F.to_json(F.struct(*columns))))
+        rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest").writeStream.format("parquet").option("path", f"{lake}/{table}") \
             .option("checkpointLocation", f"{checkpoint}/{table}").trigger(availableNow=True).start().awaitTermination()
 
 
