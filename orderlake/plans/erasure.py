@@ -45,6 +45,14 @@ def inactive_persons(customers: DataFrame, orders: DataFrame, days: int, as_of:
         .where(F.date_diff(today, "day") > days).select(PERSON)
 
 
+def naming_files(spark: SparkSession, root: str, persons: DataFrame) -> DataFrame:
+    """The files, as (table, file), that name any of the given persons, from all tables with personal data."""
+    copies = [_all_copies(spark, root, layer, name, f"{PERSON} string").select(
+        PERSON, F.lit(f"{layer}/{name}").alias("table"), F.col("_metadata.file_path").alias("file"))
+        for layer, name in TABLES]
+    return reduce(DataFrame.union, copies).join(persons, PERSON, "left_semi").select("table", "file").distinct()
+
+
 def erase(customers: DataFrame, persons: DataFrame) -> DataFrame:
     """Null the personal columns on all rows of the given persons."""
     marked = customers.join(persons.select(PERSON, F.lit(True).alias("_erased")), PERSON, "left")
@@ -65,12 +73,11 @@ def erase_inactive_persons(spark: SparkSession, root: str, days: int = 730, as_o
     known = reduce(DataFrame.union, [_all_copies(spark, root, *table, f"customer_id string, {PERSON} string")
                                      for table in TABLES])
     persons = inactive_persons(known, read_version(spark, root, before, SILVER, ORDERS), days, as_of).checkpoint()
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    # One row per file.  Folders are cut from these few paths, as doing that for every row takes long.
+    found = {(row.table, row.file.split("/")[-2]) for row in naming_files(spark, root, persons).collect()}
     outdated, new = [], {}
     for layer, name in TABLES:
-        naming = _all_copies(spark, root, layer, name, f"{PERSON} string").select(PERSON, folder.alias("folder")) \
-            .join(persons, PERSON, "left_semi").select("folder").distinct()
-        folders = {row.folder for row in naming.collect()}  # one row per copy
+        folders = {folder for table, folder in found if table == f"{layer}/{name}"}
         outdated += [f"{table_path(root, layer, name)}/{folder}" for folder in sorted(folders)]
         if folders & set(before.tables[f"{layer}/{name}"]):
             rows = erase(read_version(spark, root, before, layer, name), persons)

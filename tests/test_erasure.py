@@ -56,3 +56,13 @@ def test_days_and_default_date(spark, workdir):
     refresh(spark, workdir)
     assert not erasure.erase_inactive_persons(spark, workdir, days=883)  # 2020-01-01 to 2022-06-02
     assert len(erasure.erase_inactive_persons(spark, workdir, days=882)) == 3
+
+
+def test_paths_of_files_are_not_taken_apart_for_every_row(spark, workdir):
+    refresh(spark, workdir)
+    found = erasure.naming_files(spark, workdir, spark.createDataFrame([("u1",)], "customer_unique_id string"))
+    current = parquet.current_version(spark, workdir)
+    assert {(r.table, r.file.split("/")[-2]) for r in found.collect()} == {
+        (f"{layer}/{name}", current.tables[f"{layer}/{name}"][0]) for layer, name in erasure.TABLES}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "file_path AS file" in plan and "regexp" not in plan and "split" not in plan
