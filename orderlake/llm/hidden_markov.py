@@ -7,8 +7,8 @@ latent state, and states follow each other with learned probabilities.
   word with at least ``LEAST_COUNT`` counts has emission probabilities of its
   own per state.  Those of the ``vocabulary`` most frequent words travel to
   every task.  Those of all further words stay in a distributed table, and a
-  join brings each text the rows of its own words.  Rarer words share one symbol
-  per state, times the word's own share among them, which is looked up with a
+  join brings each text the expected counts of its own words by state, which take
+  less space in a shuffle than probabilities.  Rarer words share one symbol per state, times the word's own share among them, which is looked up with a
   join.  That share doesn't depend on the state, so the likelihood stays exact.
 * *Training.*  Starting values come from a bounded sample of training texts.
   Every Baum-Welch round then runs over all training texts: each task adds up
@@ -96,6 +96,8 @@ class Model(NamedTuple):
     start: np.ndarray
     follow: np.ndarray
     emit: np.ndarray  # a row per symbol, a column per state
+    #: Times a joined word's expected counts by state and a one, this gives the word's emissions.
+    joined: np.ndarray | None = None
 
 
 def _chunks(symbols: np.ndarray, offsets: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -254,16 +256,16 @@ def _outside(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> DataFrame
         F.sum(F.when(rare, 1).otherwise(0)).alias("rare")).checkpoint()
 
 
-def _with_emissions(texts: DataFrame, outside: DataFrame, emissions: DataFrame | None) -> DataFrame:
-    """Add ``own``: the rows of ``emissions`` (word, s0, s1, ...) for the joined words of each text.
+def _with_counts(texts: DataFrame, outside: DataFrame, by_state: DataFrame | None) -> DataFrame:
+    """Add ``own``: the rows of ``by_state`` (word, s0, s1, ...) for the joined words of each text.
 
-    Without ``emissions`` the rows only have the words.
+    Without ``by_state`` the rows only have the words.
     """
-    if emissions is None:
+    if by_state is None:
         own = F.transform("joined", lambda word: F.struct(word.alias("word"))).alias("own")
         return texts.join(outside.select("id", own), "id", "left")
-    own = outside.select("id", F.explode("joined").alias("word")).join(emissions, "word") \
-        .groupBy("id").agg(F.collect_list(F.struct(*emissions.columns)).alias("own"))
+    own = outside.select("id", F.explode("joined").alias("word")).join(by_state, "word") \
+        .groupBy("id").agg(F.collect_list(F.struct(*by_state.columns)).alias("own"))
     return texts.join(own, "id", "left")
 
 
@@ -271,10 +273,10 @@ def _widened(known: Vocabulary, model: Model, hashes: np.ndarray,
              own: pa.Array) -> tuple[np.ndarray, Model, np.ndarray]:
     """Symbols of a batch's words, the model with further rows for its joined words, and those words.
 
-    Joined words without emissions are as likely in each state as the shared symbol, up to a
+    Joined words without counts are as likely in each state as the shared symbol, up to a
     factor that expected counts don't depend on.
     """
-    words, *emit = [column.to_numpy(zero_copy_only=False) for column in own.flatten().flatten()]
+    words, *counts = [column.to_numpy(zero_copy_only=False) for column in own.flatten().flatten()]
     words, at = np.unique(words.view(np.uint64), return_index=True)
     symbols = known.symbols(hashes)
     if len(words):
@@ -282,14 +284,15 @@ def _widened(known: Vocabulary, model: Model, hashes: np.ndarray,
         place = np.minimum(np.searchsorted(words, hashes[outside]), len(words) - 1)
         found = words[place] == hashes[outside]
         symbols[outside[found]] = known.end + 1 + place[found]
-        further = np.column_stack([e[at] for e in emit]) if emit else np.tile(model.emit[known.other], (len(words), 1))
+        further = np.column_stack([*[c[at] for c in counts], np.ones(len(words))]) @ model.joined if counts \
+            else np.tile(model.emit[known.other], (len(words), 1))
         model = model._replace(emit=np.vstack([model.emit, further]))
     return symbols, model, words
 
 
 def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFrame, states: int = 8,
         rounds: int = 2, sample: int = 400, seed: int = 1) -> tuple[Model, DataFrame]:
-    """Train on all rows of ``texts`` (id, text); returns the model and the emissions of joined words.
+    """Train on all rows of ``texts`` (id, text); returns the model and the joined words' counts by state.
 
     ``sample`` is the number of texts, the first by hashed id that have at most
     SAMPLE_CHARACTERS, that give the starting values; ``rounds`` Baum-Welch rounds over all texts follow.
@@ -300,8 +303,10 @@ def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFra
 
     # Until now one symbol stood for joined and rarer words; each gets its part of it.
     together = known.rest + 1 + known.joined_tokens + known.joined_types
-    emissions = joined.select("word", *[
-        ((F.col("n") + 1) * float(model.emit[known.other, k] / together)).alias(name) for k, name in enumerate(names)])
+    share = model.emit[known.other] / together  # times a joined word's count and one
+    by_state = joined.select("word", *[(F.lit(0) if k else F.col("n")).cast("float").alias(name)
+                                       for k, name in enumerate(names)])
+    model = model._replace(joined=np.vstack([share, np.zeros((states - 1, states)), share]))
     model.emit[known.other] *= (known.rest + 1) / together
 
     for turn in range(rounds if known.texts else 0):
@@ -330,7 +335,7 @@ def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFra
                 yield rows(False, used, sums[used])
 
         schema = "joined boolean, key bigint, " + ", ".join(f"{name} double" for name in names)
-        with_own = _with_emissions(texts, outside, emissions if turn else None)
+        with_own = _with_counts(texts, outside, by_state if turn else None)
         sums = with_own.select("text", "own").mapInArrow(count, schema) \
             .groupBy("joined", "key").agg(*[F.sum(name).alias(name) for name in names]).checkpoint()
         top = sums.where(~F.col("joined")).toArrow()
@@ -339,12 +344,11 @@ def fit(texts: DataFrame, known: Vocabulary, joined: DataFrame, outside: DataFra
         first, tokens, pairs, emitted_by = rows[0], rows[1], rows[2:2 + states], rows[2 + states:]
         model = _maximise(known, first, pairs, emitted_by, tokens)
         # The state shares of a token add up to one, so those of a word add up to its count.
-        prior = (sum(F.col(name) for name in names) + 1) * (PRIOR_TOKENS / known.weight)
-        emissions = sums.where("joined").select(F.col("key").alias("word"), *[
-            ((F.col(name) + prior) / float(tokens[k] + PRIOR_TOKENS)).cast("float").alias(name)
-            for k, name in enumerate(names)])
+        prior = PRIOR_TOKENS / known.weight
+        model = model._replace(joined=np.vstack([np.eye(states) + prior, np.full(states, prior)]) / (tokens + PRIOR_TOKENS))
+        by_state = sums.where("joined").select(F.col("key").alias("word"), *[F.col(name).cast("float").alias(name) for name in names])
         current.unpersist()
-    return model, emissions
+    return model, by_state
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -371,7 +375,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             .groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
         known, joined = _split(counts, training.count(), vocabulary)
         outside = _outside(docs, counts, known)
-        model, emissions = fit(training, known, joined, outside, **settings)
+        model, by_state = fit(training, known, joined, outside, **settings)
     shared = spark.sparkContext.broadcast((known, model))
 
     def score(batches):
@@ -388,7 +392,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 ["id", "held_out", "n_tokens", "base", "score"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    scored = _with_emissions(docs, outside, emissions).select("id", "text", "held_out", "own").mapInArrow(
+    scored = _with_counts(docs, outside, by_state).select("id", "text", "held_out", "own").mapInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens bigint, base double, score double")
 
     # Words that share a symbol: their counts come from the distributed table.

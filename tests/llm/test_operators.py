@@ -79,6 +79,19 @@ def test_model_learns_words_beyond_the_most_frequent(spark):
     assert total(10) == pytest.approx(total(1000), rel=0.01)
 
 
+def test_words_travel_with_counts_instead_of_probabilities(spark, monkeypatch):
+    # Made-up texts; only the two most frequent words are outside the join.
+    shipped, add = [], hidden_markov._with_counts
+    monkeypatch.setattr(hidden_markov, "_with_counts", lambda *args: shipped.append(args[2]) or add(*args))
+    docs = spark.createDataFrame([(i, f"a b c{i % 3} d") for i in range(60)], "doc_id int, text string")
+    for rounds in (0, 2):
+        rows = hidden_markov.score_texts(docs, F.lit(False), vocabulary=2, states=2, rounds=rounds).collect()
+        assert len(rows) == 60 and all(-20 < r.score < 0 for r in rows)
+        counts = shipped[-1].collect()
+        assert sorted(round(r.s0 + r.s1) for r in counts) == [20, 20, 20, 60]
+        assert all((r.s0 * hidden_markov.COUNT_PARTS).is_integer() for r in counts)
+
+
 def test_encoding_and_counts_equal_the_library(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
